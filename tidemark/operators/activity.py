@@ -33,7 +33,7 @@ def exchange_breakdown(silver: DataFrame) -> DataFrame:
         "trades",
         "volume",
         F.col("_notional").cast("double").alias("notional"),
-        (F.col("_notional") / F.sum("_notional").over(day)).cast("double").alias("notional_share"),
+        (F.col("_notional").cast("double") / F.sum("_notional").over(day).cast("double")).alias("notional_share"),
     )
 
 

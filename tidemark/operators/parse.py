@@ -24,15 +24,23 @@ from tidemark.functions.columns import (
 from tidemark.schemas import PROVENANCE, STRICT_TICK_SCHEMA, TEXT_TICK_SCHEMA, TICK_FIELDS
 
 
-def _flatten(raw: DataFrame, schema, keep: list[str]) -> DataFrame:
-    parsed = F.from_json(F.col("raw_json"), schema)
-    fields = [parsed.getField(name).alias(name) for name in schema.fieldNames()]
+def parse_once(df: DataFrame, text: str, schema, keep: list[str]) -> DataFrame:
+    """Parses ``text`` with ``schema`` once per row and returns the parsed
+    fields followed by the ``keep`` columns. The whole parsed struct passes
+    through the generator; selecting single fields of ``from_json`` directly
+    would let the optimizer split it into one parse per field."""
+    parsed = F.from_json(F.col(text), schema).alias("_parsed")
     kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
-    return raw.select(F.inline_outer(F.array(F.struct(*fields, *kept)))).select(
-        *schema.fieldNames(), *[F.col(f"_keep_{c}").alias(c) for c in keep]
+    return df.select(F.inline_outer(F.array(F.struct(parsed, *kept)))).select(
+        *[F.col("_parsed").getField(name).alias(name) for name in schema.fieldNames()],
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
 
 
+def _flatten(raw: DataFrame, schema, keep: list[str]) -> DataFrame:
+    return parse_once(raw, "raw_json", schema, keep)
+
+
 def parse_ticks(raw: DataFrame) -> DataFrame:
     """One row per raw row with the eleven tick keys as text plus provenance.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_blank, is_finite, micros_z_instant, utc_date, utc_floor
 from tidemark.operators.clean import completeness_measures, dedup_ticks, is_valid_tick, typed_with_payload
-from tidemark.operators.parse import type_ticks
+from tidemark.operators.parse import parse_once, type_ticks
 from tidemark.schemas import TEXT_TICK_SCHEMA, TICK_FIELDS
 
 
@@ -113,13 +113,7 @@ def file_ingest_stats(lines: DataFrame) -> DataFrame:
     """Per landed file: blank, malformed, valid and rejected lines and the
     event time range of its valid ticks. Files are bounded in size, so the
     per-file aggregate is small; lines are parsed once."""
-    parsed = F.from_json(F.col("line"), TEXT_TICK_SCHEMA)
-    fields = lines.select(
-        "file_path",
-        "file_modified",
-        "line",
-        F.inline_outer(F.array(F.struct(*[parsed.getField(c).alias(c) for c in TICK_FIELDS]))),
-    )
+    fields = parse_once(lines, "line", TEXT_TICK_SCHEMA, ["file_path", "file_modified", "line"])
     typed = type_ticks(fields).withColumns(
         {"_blank": is_blank("line"), "_valid": is_valid_tick()}
     )
