@@ -320,3 +320,14 @@ def universe_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unknown_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     return health.unknown_symbols(_silver(spark, source_dir), table(spark, source_dir, "instruments"))
+
+
+# Feeds out ------------------------------------------------------------------
+
+
+def export_ticks_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the clean ticks as JSON-line files (25 per file) under a fresh
+    folder and returns the files read back, one row per line."""
+    target = join(new_workspace(spark, "export"), "ticks")
+    files.export_jsonl(_silver(spark, source_dir), target, rows_per_file=25)
+    return files.read_jsonl_files(spark, target)
