@@ -53,7 +53,7 @@ def with_previous(
             )
             for v in values
         }
-    ).drop("_first_in_bucket", BUCKET, *[f"_carry_{v}" for v in values])
+    ).select(*df.columns, *[f"{prefix}{v}" for v in values])
 
 
 def with_running_max(
@@ -73,7 +73,7 @@ def with_running_max(
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, BUCKET, F.max("_bucket_max").over(earlier).alias("_carry"))
     joined = running.join(carried, on=[*keys, BUCKET], how="left")
-    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop(BUCKET, "_carry")
+    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).select(*df.columns, name)
 
 
 def with_row_number(
@@ -92,4 +92,4 @@ def with_row_number(
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     joined = numbered.join(offsets, on=[*keys, BUCKET], how="left")
-    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop(BUCKET, "_offset")
+    return joined.withColumn(name, F.col(name) + F.col("_offset")).select(*df.columns, name)

@@ -19,9 +19,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, anomalies, clean, health, kpis, parse, quality, reports
+from tidemark.operators import activity, anomalies, clean, health, kpis, parse, prepare, quality, reports
 from tidemark.plans.refresh import refresh_gold as run_refresh
-from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE
+from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE, TICK_FIELDS
 from tidemark.sources import files, kafka
 from tidemark.sources.tables import join, new_workspace, qualified
 
@@ -331,3 +331,51 @@ def export_ticks_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
     target = join(new_workspace(spark, "export"), "ticks")
     files.export_jsonl(_silver(spark, source_dir), target, rows_per_file=25)
     return files.read_jsonl_files(spark, target)
+
+
+# Preparing feeds and labelled test sets --------------------------------------
+
+
+def number_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.number_ticks(table(spark, source_dir, "trade_prints"))
+
+
+def with_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.with_quotes(table(spark, source_dir, "trade_prints"))
+
+
+def with_exchange(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.with_exchange(table(spark, source_dir, "trade_prints"), table(spark, source_dir, "instruments"))
+
+
+def _tick_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _silver(spark, source_dir).select(*TICK_FIELDS)
+
+
+def inject_price_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.inject_price_jumps(_tick_fields(spark, source_dir))
+
+
+def inject_volume_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.inject_volume_spikes(_tick_fields(spark, source_dir))
+
+
+def inject_wide_spreads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.inject_wide_spreads(_tick_fields(spark, source_dir))
+
+
+def inject_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.inject_delays(_tick_fields(spark, source_dir))
+
+
+def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.inject_duplicates(_tick_fields(spark, source_dir))
+
+
+def make_labelled_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the labelled feed from trade_prints, writes it as JSON-line
+    files to a fresh landing folder and returns the ticks."""
+    ticks = prepare.make_labelled_ticks(table(spark, source_dir, "trade_prints"), table(spark, source_dir, "instruments"))
+    landing = join(new_workspace(spark, "labelled-feed"), "landing")
+    files.export_jsonl(ticks, landing, rows_per_file=500)
+    return ticks
