@@ -379,3 +379,66 @@ def make_labelled_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = join(new_workspace(spark, "labelled-feed"), "landing")
     files.export_jsonl(ticks, landing, rows_per_file=500)
     return ticks
+
+
+# Incremental maintenance ----------------------------------------------------
+
+
+def _increment_clock(spark: SparkSession, source_dir: str) -> tuple[datetime, datetime]:
+    """(t0, now): the raw table's clock and an hour after it, when the newly
+    landed files are merged."""
+    t0 = data_clock(spark, source_dir)
+    return t0, t0 + timedelta(hours=1)
+
+
+def _landed_increment(spark: SparkSession, source_dir: str, now: datetime) -> DataFrame:
+    return files.file_envelope(table(spark, source_dir, "tick_lines"), now)
+
+
+def _stored_clean(spark: SparkSession, source_dir: str, t0: datetime, root: str) -> DataFrame:
+    path = join(root, "clean_v1")
+    clean.clean_ticks(raw_ticks(spark, source_dir), t0).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_silver_increment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the clean table as of the raw table's clock, then upserts the
+    landed files into it by event id; returns the new version as written."""
+    from tidemark.plans.incremental import merge_clean_increment
+
+    t0, now = _increment_clock(spark, source_dir)
+    root = new_workspace(spark, "merge-clean")
+    silver = _stored_clean(spark, source_dir, t0, root)
+    merged, _, _ = merge_clean_increment(silver, _landed_increment(spark, source_dir, now), now)
+    merged.write.parquet(join(root, "clean_v2"))
+    return spark.read.parquet(join(root, "clean_v2"))
+
+
+def merge_kpis_increment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the clean and KPI tables, merges the landed files into the clean
+    table and upserts only the KPI windows the merge touched."""
+    from tidemark.plans.incremental import merge_clean_increment, merge_kpi_increment
+
+    t0, now = _increment_clock(spark, source_dir)
+    root = new_workspace(spark, "merge-kpis")
+    silver = _stored_clean(spark, source_dir, t0, root)
+    kpis.symbol_kpis(silver, now=t0).write.parquet(join(root, "kpis_v1"))
+    stored_kpis = spark.read.parquet(join(root, "kpis_v1"))
+    merged, written, replaced = merge_clean_increment(silver, _landed_increment(spark, source_dir, now), now)
+    merged.write.parquet(join(root, "clean_v2"))
+    merged = spark.read.parquet(join(root, "clean_v2"))
+    new_kpis = merge_kpi_increment(stored_kpis, merged, written, replaced, now)
+    new_kpis.write.parquet(join(root, "kpis_v2"))
+    return spark.read.parquet(join(root, "kpis_v2"))
+
+
+def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI rows the landed files insert, change or remove."""
+    from tidemark.plans.incremental import kpi_change_feed as change_feed
+
+    t0, now = _increment_clock(spark, source_dir)
+    raw = raw_ticks(spark, source_dir)
+    before = kpis.symbol_kpis(clean.clean_ticks(raw, t0), now=t0)
+    after_raw = raw.unionByName(_landed_increment(spark, source_dir, now))
+    after = kpis.symbol_kpis(clean.clean_ticks(after_raw, now), now=now)
+    return change_feed(before, after)
