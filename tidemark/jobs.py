@@ -32,8 +32,20 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(source_dir, f"{name}.parquet"))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer input splits than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a small table stored in a few row groups would
+    otherwise be parsed by a few tasks while the other cores idle. A large
+    table already has far more splits than cores and is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return table(spark, source_dir, "bronze_ticks")
+    return spread_input(table(spark, source_dir, "bronze_ticks"))
 
 
 def latest_instant(*columns: tuple[DataFrame, str]) -> datetime:
