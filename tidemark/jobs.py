@@ -454,3 +454,12 @@ def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     after_raw = raw.unionByName(_landed_increment(spark, source_dir, now))
     after = kpis.symbol_kpis(clean.clean_ticks(after_raw, now), now=now)
     return change_feed(before, after)
+
+
+# Learned detectors ------------------------------------------------------------
+
+
+def price_jump_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators.models import price_jump_model as fit_and_score
+
+    return fit_and_score(_silver(spark, source_dir))
