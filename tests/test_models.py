@@ -16,3 +16,25 @@ def test_price_jump_model_held_out_auc(spark, data_dir):
     held_out = scores.join(labels, "event_id").filter(F.col("event_time") >= F.lit(DEFAULT_SPLIT)).fillna(0.0, ["label"])
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
     assert auc >= 0.90
+
+
+def test_clusters_cover_every_symbol_once(spark, data_dir):
+    out = jobs.symbol_clusters(spark, str(data_dir / "sf0.001"))
+    silver_symbols = jobs._silver(spark, str(data_dir / "sf0.001")).select("symbol").distinct()
+    assert out.count() == silver_symbols.count() == out.select("symbol").distinct().count()
+    assert out.filter((F.col("cluster") < 0) | (F.col("cluster") > 3)).count() == 0
+
+
+def test_volume_forecast_matches_brute_force(spark, data_dir):
+    from tidemark.operators import kpis
+    from tidemark.operators.models import volume_forecast
+
+    minute = kpis.symbol_kpis(jobs._silver(spark, str(data_dir / "sf0.001"))).collect()
+    forecast = {r.symbol: r.forecast_volume for r in volume_forecast(spark.createDataFrame(minute), 120).collect()}
+    by_symbol = {}
+    for r in minute:
+        by_symbol.setdefault(r.symbol, []).append(r)
+    for symbol, rows in by_symbol.items():
+        last = max(r.window_start for r in rows)
+        recent = sum(r.total_volume for r in rows if (last - r.window_start).total_seconds() < 120 * 60)
+        assert abs(forecast[symbol] - recent / 120 * 60) < 1e-6

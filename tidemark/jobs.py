@@ -463,3 +463,19 @@ def price_jump_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from tidemark.operators.models import price_jump_model as fit_and_score
 
     return fit_and_score(_silver(spark, source_dir))
+
+
+def symbol_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators import models
+
+    now = data_clock(spark, source_dir)
+    silver = _silver(spark, source_dir, now)
+    profiles = models.symbol_profiles(silver, anomalies.detect_anomalies(silver, now=now))
+    return models.symbol_clusters(profiles)
+
+
+def volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators import models
+
+    now = data_clock(spark, source_dir)
+    return models.volume_forecast(kpis.symbol_kpis(_silver(spark, source_dir, now), now=now))

@@ -66,3 +66,68 @@ def price_jump_model(silver: DataFrame, split: datetime = DEFAULT_SPLIT) -> Data
     return scored.select(
         "event_id", "symbol", "event_time", vector_to_array("probability")[1].alias("score")
     )
+
+
+def symbol_profiles(silver: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per symbol: mean daily volume, mean daily notional, mean one-minute
+    return volatility and the share of ticks with an anomaly (one row per
+    symbol, built from per-day and per-minute aggregates)."""
+    from tidemark.operators.kpis import daily_symbol_summary, ohlcv_bars, return_volatility
+
+    daily = daily_symbol_summary(silver).groupBy("symbol").agg(
+        F.avg("volume").alias("daily_volume"), F.avg("notional").alias("daily_notional")
+    )
+    vol = return_volatility(ohlcv_bars(silver)).groupBy("symbol").agg(
+        F.coalesce(F.avg("volatility"), F.lit(0.0)).alias("volatility")
+    )
+    flagged = anomalies.select("event_id").distinct()
+    rate = (
+        silver.select("event_id", "symbol")
+        .join(flagged.withColumn("_flag", F.lit(1)), "event_id", "left")
+        .groupBy("symbol")
+        .agg((F.count("_flag") / F.count(F.lit(1))).alias("anomaly_rate"))
+    )
+    return daily.join(vol, "symbol", "left").join(rate, "symbol", "left").fillna(0.0)
+
+
+def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+    """Groups symbols into k clusters by their trading profile with k-means
+    (log-scaled, standardised features; refined iteratively by Spark ML)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler
+
+    logged = profiles.select(
+        "symbol",
+        *[F.log1p(F.col(c)).alias(f"log_{c}") for c in ["daily_volume", "daily_notional"]],
+        F.col("volatility"),
+        F.col("anomaly_rate"),
+    )
+    inputs = ["log_daily_volume", "log_daily_notional", "volatility", "anomaly_rate"]
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
+        ]
+    )
+    fitted = pipeline.fit(logged).transform(logged).select("symbol", "cluster")
+    return fitted.join(profiles, "symbol").select(
+        "symbol", "cluster", "daily_volume", "daily_notional", "volatility", "anomaly_rate"
+    )
+
+
+def volume_forecast(kpis: DataFrame, lookback_minutes: int = 120) -> DataFrame:
+    """Next-hour volume per symbol: the mean traded volume per minute over the
+    symbol's last ``lookback_minutes`` minutes of KPI data (minutes without
+    trades count as zero) times 60, starting at the hour after its last KPI."""
+    last = kpis.groupBy("symbol").agg(F.max("window_start").alias("_last"))
+    recent = kpis.join(last, "symbol").filter(
+        F.col("window_start") > F.col("_last") - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
+    )
+    return recent.groupBy("symbol", "_last").agg(F.sum("total_volume").alias("_volume")).select(
+        "symbol",
+        utc_floor(F.col("_last") + F.expr("INTERVAL 1 HOUR"), 3600).alias("forecast_hour_start"),
+        (F.col("_volume") / F.lit(float(lookback_minutes)) * 60).alias("forecast_volume"),
+        F.col("_last").alias("based_on_minutes_to"),
+    )
