@@ -105,6 +105,22 @@ def alerts(
     return silver.select(F.inline(F.array_compact(candidates))).select(*ALERT_COLUMNS)
 
 
+def union_anomalies(*rule_outputs: DataFrame) -> DataFrame:
+    """Bag union of rule outputs, matched by column name. ``alerts`` gives the
+    same rows in one scan of the clean table."""
+    result = rule_outputs[0]
+    for frame in rule_outputs[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def dedup_anomalies(found: DataFrame) -> DataFrame:
+    """One row per (event_id, anomaly_type). Over clean ticks, whose ids are
+    unique, this changes nothing; it is for alert sets merged from several
+    sources."""
+    return found.dropDuplicates(["event_id", "anomaly_type"])
+
+
 def detect_anomalies(
     silver: DataFrame,
     volume_threshold: float = VOLUME_SPIKE_THRESHOLD,

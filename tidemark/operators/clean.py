@@ -99,23 +99,39 @@ def dedup_ticks(valid: DataFrame) -> DataFrame:
     return valid.groupBy("event_id").agg(F.min_by(payload, keep_rank()).alias("kept")).select("kept.*")
 
 
-def enrich(ticks: DataFrame, now: datetime | Column | None = None) -> DataFrame:
-    """Adds spread, mid price, notional, delay and the processing stamp.
+def with_spread(ticks: DataFrame) -> DataFrame:
+    """ask - bid: NULL if a side is missing, negative for a crossed quote."""
+    return ticks.withColumn("spread", F.col("ask") - F.col("bid"))
 
-    The delay subtracts whole epoch seconds, so 00.9 to 01.1 counts as one
-    second, and it includes any wait for the next ingest run.
-    """
-    return ticks.withColumns(
-        {
-            "spread": F.col("ask") - F.col("bid"),
-            "mid_price": (F.col("ask") + F.col("bid")) / F.lit(2.0),
-            "notional_value": F.col("price") * F.col("volume"),
-            "event_delay_seconds": epoch_seconds("ingestion_time") - epoch_seconds("event_time"),
-            "silver_processed_time": clock(now),
-        }
+
+def with_mid_price(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("mid_price", (F.col("ask") + F.col("bid")) / F.lit(2.0))
+
+
+def with_notional(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("notional_value", F.col("price") * F.col("volume"))
+
+
+def with_event_delay(ticks: DataFrame) -> DataFrame:
+    """Whole epoch seconds of ingestion minus those of the event: 00.9 to 01.1
+    counts as one second, and the wait for the next ingest run is included.
+    Can be negative."""
+    return ticks.withColumn(
+        "event_delay_seconds", epoch_seconds("ingestion_time") - epoch_seconds("event_time")
     )
 
 
+def with_stamp(df: DataFrame, name: str, now: datetime | Column | None = None) -> DataFrame:
+    """Adds a processing-time column: ``now``, or the query's own clock."""
+    return df.withColumn(name, clock(now))
+
+
+def enrich(ticks: DataFrame, now: datetime | Column | None = None) -> DataFrame:
+    """Adds spread, mid price, notional, delay and the processing stamp."""
+    enriched = with_event_delay(with_notional(with_mid_price(with_spread(ticks))))
+    return with_stamp(enriched, "silver_processed_time", now)
+
+
 def completeness_measures() -> list[Column]:
     """Counts of all typed rows and of the five required fields."""
     return [
@@ -201,6 +217,11 @@ __all__ = [
     "dedup_ticks",
     "duplicate_ticks",
     "enrich",
+    "with_event_delay",
+    "with_mid_price",
+    "with_notional",
+    "with_spread",
+    "with_stamp",
     "is_valid_tick",
     "keep_rank",
     "rejected_ticks",

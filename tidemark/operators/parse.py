@@ -56,13 +56,12 @@ def parse_ticks_with_payload(raw: DataFrame) -> DataFrame:
     return _flatten(raw, TEXT_TICK_SCHEMA, PROVENANCE + ["raw_json"])
 
 
-def type_ticks(parsed: DataFrame) -> DataFrame:
-    """Types the text fields of ``parse_ticks`` output.
+def cast_numbers(parsed: DataFrame) -> DataFrame:
+    """Price, bid and ask to double; volume and sequence number to bigint.
 
     Prices stay as sent, non-finite included, so validation can reject them;
     non-finite quotes become NULL. Volume and sequence number must be whole
-    numbers. Times are ISO-8601 instants, zoneless text read as UTC.
-    """
+    numbers ('10.5' is NULL). Text that is no such number is NULL."""
     return parsed.withColumns(
         {
             "price": text_to_double("price"),
@@ -70,12 +69,26 @@ def type_ticks(parsed: DataFrame) -> DataFrame:
             "bid": finite_or_null(text_to_double("bid")),
             "ask": finite_or_null(text_to_double("ask")),
             "sequence_number": text_to_bigint("sequence_number"),
+        }
+    )
+
+
+def parse_times(parsed: DataFrame) -> DataFrame:
+    """Event and producer times to instants: ISO-8601 with 'T' or a space,
+    an optional fraction, and 'Z', an offset or no zone (read as UTC)."""
+    return parsed.withColumns(
+        {
             "event_time": iso_instant("event_time"),
             "producer_time": iso_instant("producer_time"),
         }
     )
 
 
+def type_ticks(parsed: DataFrame) -> DataFrame:
+    """Types the text fields of ``parse_ticks`` output (numbers, then times)."""
+    return parse_times(cast_numbers(parsed))
+
+
 def typed_ticks(raw: DataFrame) -> DataFrame:
     """Parsed and typed ticks, one per raw row, before validation."""
     return type_ticks(parse_ticks(raw))
@@ -106,6 +119,8 @@ def preview_parsed_columns(strict: DataFrame) -> DataFrame:
 
 __all__ = [
     "TICK_FIELDS",
+    "cast_numbers",
+    "parse_times",
     "parse_ticks",
     "parse_ticks_strict",
     "parse_ticks_with_payload",

@@ -5,7 +5,8 @@ registered as views under their own names (``bronze_ticks``, ``instruments``
 ...). Shared steps live in their own files and are named for what they hold:
 ``raw_rows`` (timestamps as UTC), ``tick_texts`` (the eleven keys as text),
 ``typed_rows``, ``valid_rows``, ``clean_rows``, ``anomaly_rows``,
-``kpi_rows``, ``health_rows`` and ``clock`` (the newest ingestion time, the
+``kpi_rows``, ``health_rows``, ``bar_rows`` (one-minute OHLCV bars) and
+``clock`` (the newest ingestion time, the
 jobs' processing clock). ``statement`` prefixes a job's query with the shared
 steps it uses, as common table expressions.
 
@@ -31,6 +32,7 @@ SHARED_STEPS = [
     "anomaly_rows",
     "kpi_rows",
     "health_rows",
+    "bar_rows",
 ]
 
 

@@ -61,14 +61,18 @@ def first_copy_function():
             for _ in batches:
                 pass
             return
-        copies = pd.concat(list(batches), ignore_index=True)
+        chunks = list(batches)
+        state.update((True,))
+        if len(chunks) == 1 and len(chunks[0]) == 1:
+            yield chunks[0]
+            return
+        copies = pd.concat(chunks, ignore_index=True)
         ranked = copies.assign(
             _pt_missing=copies["producer_time"].isna(),
             _topic=copies["topic"].fillna(""),
             _partition=copies["partition"].fillna(-1),
             _offset=copies["offset"].fillna(-1),
         ).sort_values(rank_columns, kind="mergesort")
-        state.update((True,))
         yield ranked.head(1)[copies.columns]
 
     return first_copy
