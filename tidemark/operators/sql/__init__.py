@@ -45,23 +45,37 @@ def _uses(text: str) -> set[str]:
     return {step for step in SHARED_STEPS if re.search(rf"\b{step}\b", text)}
 
 
+def _substitutions(body: str) -> dict[str, str]:
+    """Header lines ``-- with <step> = <file>`` run the shared steps over a
+    different relation, e.g. the raw table plus newly landed rows."""
+    found = re.findall(r"^--\s*with\s+(\w+)\s*=\s*(\w+)\s*$", body, re.M)
+    return {step: source for step, source in found}
+
+
 def statement(name: str) -> str:
     """The complete statement for job ``name``."""
     body = _text(name)
+    swaps = _substitutions(body)
+
+    def text(step: str) -> str:
+        return _text(swaps.get(step, step))
+
     needed: set[str] = set()
     pending = _uses(body)
     while pending:
         step = pending.pop()
         if step not in needed:
             needed.add(step)
-            pending |= _uses(_text(step)) - needed
+            pending |= _uses(text(step)) - needed
     ordered = [step for step in SHARED_STEPS if step in needed]
     if not ordered:
         return body
-    ctes = ",\n".join(f"{step} AS (\n{_text(step)}\n)" for step in ordered)
+    ctes = ",\n".join(f"{step} AS (\n{text(step)}\n)" for step in ordered)
     return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
-    """Jobs that have a statement."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in SHARED_STEPS)
+    """Jobs that have a statement (files named ``*_source`` only feed others)."""
+    return sorted(
+        p.stem for p in HERE.glob("*.sql") if p.stem not in SHARED_STEPS and not p.stem.endswith("_source")
+    )
