@@ -1,11 +1,11 @@
 """Continuous versions of the clean, KPI and alert tables.
 
 ``stream_clean_ticks`` deduplicates event ids across all micro-batches with
-no time bound. The set of ids already emitted is operator state, kept in the
-checkpoint's state store and partitioned by event id, so it is spread over
-the cluster and survives restarts. Within one micro-batch the copies of an id
-are ranked as the batch cleaning ranks them; a copy from an earlier
-micro-batch always wins.
+no time bound. The kept copy of every id is operator state of a streaming
+aggregate, kept in the checkpoint's state store and partitioned by event id,
+so it is spread over the cluster and survives restarts. Within one
+micro-batch the copies of an id are ranked as the batch cleaning ranks them;
+a copy from an earlier micro-batch always wins.
 
 ``stream_symbol_kpis`` keeps every (minute, symbol) window open: a late tick
 updates its window whenever it arrives. Each micro-batch's changed windows
@@ -21,18 +21,13 @@ remembered only within the watermark horizon.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.columns import clock, exact_mean, utc_date, vwap
+from tidemark.functions.columns import exact_mean, utc_date, vwap
 from tidemark.operators.anomalies import alerts
-from tidemark.operators.clean import enrich, typed_with_payload, valid_ticks
+from tidemark.operators.clean import enrich, keep_rank, typed_with_payload, valid_ticks
 from tidemark.operators.kpis import symbol_kpis
 from tidemark.schemas import (
     ANOMALY_COLUMNS,
@@ -44,48 +39,32 @@ from tidemark.schemas import (
     TYPED_COLUMNS,
     VOLUME_SPIKE_THRESHOLD,
 )
-
-SEEN_STATE = "seen boolean"
-
-
-def first_copy_function():
-    """The per-event-id state function: emits the best copy of an id the
-    first time the id is seen, and nothing afterwards.
-
-    Built inside a function so that it is shipped to Python workers by value,
-    with no need for this package on the workers' path."""
-    rank_columns = ["_pt_missing", "producer_time", "ingestion_time", "raw_json", "source_type", "_topic", "_partition", "_offset"]
-
-    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        chunks = list(batches)
-        state.update((True,))
-        if len(chunks) == 1 and len(chunks[0]) == 1:
-            yield chunks[0]
-            return
-        copies = pd.concat(chunks, ignore_index=True)
-        ranked = copies.assign(
-            _pt_missing=copies["producer_time"].isna(),
-            _topic=copies["topic"].fillna(""),
-            _partition=copies["partition"].fillna(-1),
-            _offset=copies["offset"].fillna(-1),
-        ).sort_values(rank_columns, kind="mergesort")
-        yield ranked.head(1)[copies.columns]
-
-    return first_copy
-
-
-def stream_clean_rows(raw_stream: DataFrame, now: datetime | Column | None = None) -> DataFrame:
-    """The clean table's rows from a stream of raw rows."""
-    typed = valid_ticks(typed_with_payload(raw_stream))
-    schema = typed.select(*TYPED_COLUMNS, "raw_json").schema
-    first = typed.select(*TYPED_COLUMNS, "raw_json").groupBy("event_id").applyInPandasWithState(
-        first_copy_function(), schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+from tidemark.sources.tables import join
+
+
+def first_copies(raw_stream: DataFrame) -> DataFrame:
+    """Streaming state per event id: the copy to keep and when the id was
+    last touched.
+
+    Each valid copy is ranked by (arrival, the clean table's copy order),
+    where arrival is the micro-batch time (``current_timestamp()`` is fixed
+    for a micro-batch and increases from one to the next), so ``min_by``
+    keeps the first micro-batch's best copy for good. The aggregate runs in
+    the JVM, and its state is partitioned by event id."""
+    typed = valid_ticks(typed_with_payload(raw_stream)).withColumn("_arrival", F.current_timestamp())
+    rank = F.struct(F.col("_arrival"), keep_rank().alias("copy_rank"))
+    payload = F.struct(*[F.col(c) for c in TYPED_COLUMNS], F.col("_arrival"))
+    return typed.groupBy("event_id").agg(
+        F.min_by(payload, rank).alias("kept"), F.max("_arrival").alias("_touched")
     )
-    return enrich(first, now).select(*SILVER_COLUMNS)
+
+
+def new_clean_rows(updated: DataFrame) -> DataFrame:
+    """From one micro-batch of updated state rows, the ids first seen in that
+    micro-batch, as clean-table rows stamped with the micro-batch time. An
+    id touched again later keeps its earlier copy and is not repeated."""
+    fresh = updated.filter(F.col("kept._arrival") == F.col("_touched")).select("kept.*")
+    return enrich(fresh, F.col("_arrival")).select(*SILVER_COLUMNS)
 
 
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
@@ -95,10 +74,25 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
 
 
 def stream_clean_ticks(raw_stream: DataFrame, clean_path: str, checkpoint: str) -> StreamingQuery:
-    """Appends newly seen event ids to the clean table folder (Parquet file
-    sink: a restarted query neither repeats nor loses a micro-batch)."""
-    rows = stream_clean_rows(raw_stream)
-    return _run(rows.writeStream.format("parquet").option("path", clean_path).outputMode("append"), checkpoint)
+    """Appends the ids each micro-batch sees for the first time to the clean
+    table folder. Each micro-batch writes its own subfolder, overwritten if
+    the batch is retried, so a restart neither repeats nor loses ids."""
+
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        new_clean_rows(updated).write.mode("overwrite").parquet(join(clean_path, f"batch-{batch_id:012d}"))
+
+    state = first_copies(raw_stream)
+    return _run(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+
+
+def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").parquet(clean_path)
+
+
+def clean_stream(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The continuous clean table read back as a stream of new rows."""
+    schema = read_clean_table(spark, clean_path).schema
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(clean_path)
 
 
 def stream_anomaly_alerts(
