@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import activity, anomalies, clean, health, kpis, parse, prepare, quality, reports
 from tidemark.plans.refresh import refresh_gold as run_refresh
+from tidemark.plans.refresh import refresh_tables
 from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE, TICK_FIELDS
 from tidemark.sources import files, kafka
 from tidemark.sources.tables import join, new_workspace, qualified
@@ -76,11 +77,12 @@ def _anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(_silver(spark, source_dir, now), now=now)
 
 
-def _refreshed(spark: SparkSession, source_dir: str) -> str:
-    """Runs the refresh into a fresh namespace and returns its name."""
+def _refreshed(spark: SparkSession, source_dir: str, *stages: str) -> str:
+    """Rebuilds the clean table and the given dashboard tables into a fresh
+    namespace and returns its name."""
     location = new_workspace(spark, "refresh")
     namespace = "tidemark_" + location.rsplit("-", 1)[-1]
-    run_refresh(spark, raw_ticks(spark, source_dir), namespace, location, now=data_clock(spark, source_dir))
+    refresh_tables(spark, raw_ticks(spark, source_dir), namespace, location, stages, now=data_clock(spark, source_dir))
     return namespace
 
 
@@ -114,7 +116,7 @@ def kafka_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces the clean table in a fresh namespace and returns it as written."""
-    namespace = _refreshed(spark, source_dir)
+    namespace = _refreshed(spark, source_dir, "clean")
     return spark.table(qualified(namespace, CLEAN_TABLE))
 
 
@@ -130,15 +132,15 @@ def duplicate_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def symbol_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.table(qualified(_refreshed(spark, source_dir), KPI_TABLE))
+    return spark.table(qualified(_refreshed(spark, source_dir, "kpis"), KPI_TABLE))
 
 
 def detect_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.table(qualified(_refreshed(spark, source_dir), ANOMALY_TABLE))
+    return spark.table(qualified(_refreshed(spark, source_dir, "anomalies"), ANOMALY_TABLE))
 
 
 def market_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.table(qualified(_refreshed(spark, source_dir), HEALTH_TABLE))
+    return spark.table(qualified(_refreshed(spark, source_dir, "health"), HEALTH_TABLE))
 
 
 def refresh_gold(spark: SparkSession, source_dir: str) -> DataFrame:
