@@ -17,7 +17,6 @@ from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +61,17 @@ def price_jump_model(silver: DataFrame, split: datetime = DEFAULT_SPLIT) -> Data
     )
     train = assembled.filter(F.col("event_time") < F.lit(split))
     model = LogisticRegression(maxIter=50, regParam=1e-4).fit(train)
-    scored = model.transform(assembled)
-    return scored.select(
-        "event_id", "symbol", "event_time", vector_to_array("probability")[1].alias("score")
-    )
+    return features.select("event_id", "symbol", "event_time", logistic_score(model, FEATURES).alias("score"))
+
+
+def logistic_score(model, columns: list[str]):
+    """The fitted model's probability of the positive class as a plain column
+    expression: the sigmoid of intercept plus weighted features. Scoring
+    stays inside generated code and needs no model object on executors."""
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(columns, model.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def symbol_profiles(silver: DataFrame, anomalies: DataFrame) -> DataFrame:

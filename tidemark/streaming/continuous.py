@@ -39,7 +39,7 @@ from tidemark.schemas import (
     TYPED_COLUMNS,
     VOLUME_SPIKE_THRESHOLD,
 )
-from tidemark.sources.tables import join
+from tidemark.sources.tables import join, path_exists
 
 
 def first_copies(raw_stream: DataFrame) -> DataFrame:
@@ -126,11 +126,8 @@ def upsert_kpis(spark: SparkSession, changed: DataFrame, kpi_path: str) -> None:
     """Replaces the changed (window, symbol) rows of a date-partitioned KPI
     table, rewriting only the dates that changed."""
     changed = changed.withColumn("kpi_date", utc_date("window_start"))
-    try:
+    if path_exists(spark, kpi_path):
         existing = spark.read.parquet(kpi_path)
-    except Exception:
-        existing = None
-    if existing is not None:
         dates = changed.select("kpi_date").distinct()
         kept = existing.join(dates, "kpi_date", "left_semi").join(
             changed.select("window_start", "symbol"), ["window_start", "symbol"], "left_anti"
