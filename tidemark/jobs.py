@@ -121,7 +121,11 @@ def clean_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.rejected_ticks(raw_ticks(spark, source_dir))
+    """Writes the quarantine table (every rejected raw row with its reason)
+    under a fresh folder and returns it as written."""
+    path = join(new_workspace(spark, "quarantine"), "rejected_ticks")
+    clean.rejected_ticks(raw_ticks(spark, source_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_ticks(spark: SparkSession, source_dir: str) -> DataFrame:

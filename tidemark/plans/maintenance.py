@@ -8,9 +8,12 @@ entry is then pointed at it in one statement: readers resolve the table
 either before or after the switch and see the old or the new complete set,
 never a mix. The old files are left in place for the owner to remove.
 
-Appenders should resolve the table's folder through the catalog
-(``table_location``) at the start of each run; their checkpoints still record
-what input they consumed, so a resumed stream lands nothing twice.
+Appenders that name the table (``table:<name>`` in ``streaming.ingest``)
+resolve its folder through the catalog for every micro-batch, so they follow
+the move; their checkpoints still record what input they consumed, so a
+resumed stream lands nothing twice. Run compaction between ingest runs, not
+during one: a micro-batch written but not yet committed when the copy is
+taken would be copied and then written again by its retry.
 """
 
 from __future__ import annotations
@@ -28,6 +31,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"{name} has no location")
 
 
+def read_table_files(spark: SparkSession, name: str):
+    """Reads a table's folder directly (any depth), as ingest writes it."""
+    from tidemark.streaming.ingest import read_raw_table
+
+    return read_raw_table(spark, table_location(spark, name))
+
+
 def compact_raw_table(
     spark: SparkSession, name: str, new_location: str, target_file_size: int = TARGET_FILE_BYTES
 ) -> str:

@@ -48,13 +48,26 @@ def append_rows(rows: DataFrame, path: str, label: str = "load") -> str:
     return target
 
 
+def raw_target(spark: SparkSession, path_or_table: str) -> str:
+    """The folder to append to: a path as given, or a catalog table's current
+    location (``table:<name>``), looked up at the time of the append so that
+    a table moved by compaction keeps receiving new batches."""
+    if path_or_table.startswith("table:"):
+        from tidemark.plans.maintenance import table_location
+
+        return table_location(spark, path_or_table[len("table:") :])
+    return path_or_table
+
+
 def append_available(stream: DataFrame, path: str, checkpoint: str, label: str) -> StreamingQuery:
-    """Appends everything available on ``stream`` to the raw table folder,
-    then stops. Blocks until the run is complete and re-raises its error."""
+    """Appends everything available on ``stream`` to the raw table folder
+    (or ``table:<name>``), then stops. Blocks until the run is complete and
+    re-raises its error."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = raw_target(batch.sparkSession, path)
         batch.select(*RAW_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            join(path, f"{label}-{batch_id:012d}")
+            join(target, f"{label}-{batch_id:012d}")
         )
 
     query = (
