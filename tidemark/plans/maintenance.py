@@ -1,9 +1,9 @@
 """Table upkeep: compacting a raw table's many small files.
 
 Streams and scheduled loads append small files; scans then pay a listing and
-open cost per file. Compaction reads the table with input splits of about the
-target size (small files are packed together) and writes each split as one
-file, so it needs no shuffle. The copy goes to a new folder and the catalog
+open cost per file. Compaction sizes its output from the table's byte size and
+merges input partitions down to that many files with ``coalesce``, so it needs
+no shuffle. The copy goes to a new folder and the catalog
 entry is then pointed at it in one statement: readers resolve the table
 either before or after the switch and see the old or the new complete set,
 never a mix. The old files are left in place for the owner to remove.
@@ -18,6 +18,8 @@ taken would be copied and then written again by its retry.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -38,18 +40,24 @@ def read_table_files(spark: SparkSession, name: str):
     return read_raw_table(spark, table_location(spark, name))
 
 
+def table_bytes(spark: SparkSession, name: str) -> int:
+    """The table's size on disk as the optimizer measures it (file sizes)."""
+    stats = spark.table(name)._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
 def compact_raw_table(
     spark: SparkSession, name: str, new_location: str, target_file_size: int = TARGET_FILE_BYTES
 ) -> str:
     """Rewrites table ``name`` into files near ``target_file_size`` at
-    ``new_location`` and points the table there. Returns the new location."""
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_file_size))
-    try:
-        spark.sql(f"REFRESH TABLE {name}")
-        spark.table(name).write.mode("errorifexists").parquet(new_location)
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    ``new_location`` and points the table there. Returns the new location.
+
+    The number of output files is the table's size divided by the target;
+    ``coalesce`` merges input partitions down to that count without a
+    shuffle."""
+    spark.sql(f"REFRESH TABLE {name}")
+    files = max(1, math.ceil(table_bytes(spark, name) / target_file_size))
+    spark.table(name).coalesce(files).write.mode("errorifexists").parquet(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
     spark.sql(f"REFRESH TABLE {name}")
     return new_location
