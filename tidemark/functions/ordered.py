@@ -4,8 +4,8 @@ A ``Window.partitionBy("symbol")`` sends every tick of a symbol to one task,
 and a single symbol can carry a large share of the feed. These helpers window
 over (key, bucket) instead, where the bucket is a coarse, order-preserving
 function of the sort key (an hour of event time, a block of sequence numbers),
-and then stitch bucket boundaries from a small per-bucket summary table that
-has one row per key and bucket.
+and then stitch bucket boundaries from a per-bucket summary table that has
+one row per key and bucket.
 """
 
 from __future__ import annotations
@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
+# Bucket sizes for the ordered scans. A bucket is processed by one task, so
+# size it for the busiest key: one minute of the busiest symbol must fit in a
+# task (at roughly 10^6 ticks per second that is a few GB, which the window
+# operator spills). The per-bucket summary has one row per key and bucket,
+# about the size of the minute KPI table.
+ORDER_BUCKET_SECONDS = 60
+ORDER_BLOCK = 10_000
+
 
 def with_previous(
     df: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import notional_sum, utc_date, utc_floor
-from tidemark.functions.ordered import with_previous, with_running_max
+from tidemark.functions.ordered import ORDER_BLOCK, ORDER_BUCKET_SECONDS, with_previous, with_running_max
 
 
 def exchange_breakdown(silver: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def top_symbols_by_notional(silver: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("trade_date", "rank", "symbol", "notional", "trades")
 
 
-def sequence_gaps(silver: DataFrame, block: int = 100_000) -> DataFrame:
+def sequence_gaps(silver: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
     """Holes in each symbol's sequence numbers: neighbouring distinct numbers
     a < b with b - a > 1. Repeats count once. Neighbours are found per block
     of ``block`` numbers and stitched across blocks."""
@@ -79,7 +79,9 @@ def sequence_gaps(silver: DataFrame, block: int = 100_000) -> DataFrame:
     )
 
 
-def feed_gaps(silver: DataFrame, max_gap: timedelta = timedelta(minutes=5), bucket_seconds: int = 3600) -> DataFrame:
+def feed_gaps(
+    silver: DataFrame, max_gap: timedelta = timedelta(minutes=5), bucket_seconds: int = ORDER_BUCKET_SECONDS
+) -> DataFrame:
     """Silences longer than ``max_gap`` between a symbol's neighbouring
     distinct event times. No market calendar: overnight closes count."""
     distinct = silver.select("symbol", "event_time").distinct()
@@ -101,7 +103,9 @@ def feed_gaps(silver: DataFrame, max_gap: timedelta = timedelta(minutes=5), buck
     )
 
 
-def burst_sessions(silver: DataFrame, gap: timedelta = timedelta(minutes=2), bucket_seconds: int = 3600) -> DataFrame:
+def burst_sessions(
+    silver: DataFrame, gap: timedelta = timedelta(minutes=2), bucket_seconds: int = ORDER_BUCKET_SECONDS
+) -> DataFrame:
     """Activity sessions per symbol: a session continues while the next tick
     comes less than ``gap`` after the previous one.
 

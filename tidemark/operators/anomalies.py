@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import clock, tick_order, utc_floor
-from tidemark.functions.ordered import with_previous
+from tidemark.functions.ordered import ORDER_BUCKET_SECONDS, with_previous
 from tidemark.schemas import (
     ALERT_COLUMNS,
     ANOMALY_COLUMNS,
@@ -163,13 +163,13 @@ def anomaly_rate_by_hour(silver: DataFrame, anomalies: DataFrame) -> DataFrame:
 
 
 def price_jumps_from_prices(
-    silver: DataFrame, threshold: float = 0.05, bucket_seconds: int = 3600
+    silver: DataFrame, threshold: float = 0.05, bucket_seconds: int = ORDER_BUCKET_SECONDS
 ) -> DataFrame:
     """Ticks whose price moved at least ``threshold`` (relative) from the
     symbol's previous tick, for feeds that send no labels.
 
-    The previous tick is found per (symbol, hour) and stitched across hour
-    boundaries, so a symbol with a large share of ticks is still spread over
+    The previous tick is found per (symbol, minute) and stitched across
+    bucket boundaries, so a symbol with a large share of ticks is still spread over
     many tasks."""
     ticks = silver.select("event_id", "symbol", "event_time", "sequence_number", "price")
     prior = with_previous(

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import tick_order, utc_floor
-from tidemark.functions.ordered import with_previous
+from tidemark.functions.ordered import ORDER_BUCKET_SECONDS, with_previous
 
 DEFAULT_SPLIT = datetime(2026, 3, 5, tzinfo=timezone.utc)
 FEATURES = ["move_from_previous", "move_to_next", "smaller_move"]
 
 
-def jump_features(silver: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def jump_features(silver: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Per tick: relative moves from the previous and to the next tick of the
     same symbol (0 where there is no neighbour) and the smaller of the two."""
     ticks = silver.select("event_id", "symbol", "event_time", "sequence_number", "price", "anomaly_hint")

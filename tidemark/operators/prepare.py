@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_floor
-from tidemark.functions.ordered import with_row_number
+from tidemark.functions.ordered import ORDER_BUCKET_SECONDS, with_row_number
 from tidemark.schemas import TICK_FIELDS
 
 DEFAULT_SEED = 42
@@ -37,10 +37,10 @@ def round4(c: Column) -> Column:
     return F.round(c, 4)
 
 
-def number_ticks(trades: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def number_ticks(trades: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Adds a gap-free per-symbol ``sequence_number`` from 1 in emission
-    order (``emitted_at``, then ``trade_id``). Numbered per (symbol, hour)
-    plus the counts of the symbol's earlier hours, so a busy symbol is not
+    order (``emitted_at``, then ``trade_id``). Numbered per (symbol, minute)
+    plus the counts of the symbol's earlier minutes, so a busy symbol is not
     numbered in one task."""
     return with_row_number(
         trades,
