@@ -4,7 +4,6 @@ expected values worked out by hand. Runs with ANSI mode on and off."""
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from edge_rows import NOW, at, edge_raw
 from tidemark.operators import anomalies, clean, health, kpis, parse, quality
