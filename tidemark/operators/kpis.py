@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (
     clock,
     exact_mean,
+    exact_sum,
     notional_sum,
     tick_order_key,
     utc_date,
@@ -140,16 +141,18 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
 
 def hourly_rollup(kpis: DataFrame) -> DataFrame:
     """Rolls one-minute KPI rows up to UTC hours without rereading ticks:
-    counts and volumes add, averages are re-weighted by their counts."""
+    counts and volumes add, averages are re-weighted by their counts. The
+    re-weighted sums are added as decimals (8 places), so the result does not
+    depend on the order of the minute rows."""
     return (
         kpis.groupBy(utc_floor("window_start", 3600).alias("hour_start"), "symbol")
         .agg(
             F.sum("trade_count").alias("trade_count"),
             F.sum("total_volume").alias("total_volume"),
-            F.sum(F.col("avg_price") * F.col("trade_count")).alias("_price_sum"),
+            exact_sum(F.col("avg_price") * F.col("trade_count")).alias("_price_sum"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
-            F.sum(F.col("vwap") * F.col("total_volume")).alias("_notional"),
+            exact_sum(F.col("vwap") * F.col("total_volume")).alias("_notional"),
             F.max("max_event_delay_seconds").alias("max_event_delay_seconds"),
         )
         .select(
