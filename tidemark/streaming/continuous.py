@@ -127,7 +127,7 @@ def upsert_kpis(spark: SparkSession, changed: DataFrame, kpi_path: str) -> None:
     table, rewriting only the dates that changed."""
     changed = changed.withColumn("kpi_date", utc_date("window_start"))
     if path_exists(spark, kpi_path):
-        existing = spark.read.parquet(kpi_path)
+        existing = spark.read.schema(changed.schema).parquet(kpi_path)
         dates = changed.select("kpi_date").distinct()
         kept = existing.join(dates, "kpi_date", "left_semi").join(
             changed.select("window_start", "symbol"), ["window_start", "symbol"], "left_anti"
