@@ -110,10 +110,17 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(col(c).try_cast(AMOUNT_DECIMAL)).cast("double")
 
 
+def within(value: Column, low: Column, high: Column) -> Column:
+    """``value`` limited to [low, high]. A mean of values in a range lies in
+    that range; converting an exact decimal sum to double and dividing can
+    land one unit in the last place outside it, which this undoes."""
+    return F.least(F.greatest(value, low), high)
+
+
 def exact_mean(c: str | Column) -> Column:
     """Mean of the non-NULL values, summed exactly; NULL when there are none."""
     c = col(c)
-    return exact_sum(c) / F.count(c)
+    return within(exact_sum(c) / F.count(c), F.min(c), F.max(c))
 
 
 def notional_sum(price: str | Column, volume: str | Column) -> Column:
@@ -122,8 +129,9 @@ def notional_sum(price: str | Column, volume: str | Column) -> Column:
 
 
 def vwap(price: str | Column = "price", volume: str | Column = "volume") -> Column:
-    """Volume-weighted average price: sum(price * volume) / sum(volume)."""
-    return notional_sum(price, volume) / F.sum(col(volume))
+    """Volume-weighted average price: sum(price * volume) / sum(volume),
+    within the group's price range."""
+    return within(notional_sum(price, volume) / F.sum(col(volume)), F.min(col(price)), F.max(col(price)))
 
 
 def tick_order() -> list[Column]:

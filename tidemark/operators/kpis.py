@@ -22,6 +22,7 @@ from tidemark.functions.columns import (
     utc_date,
     utc_floor,
     vwap,
+    within,
 )
 from tidemark.schemas import KPI_COLUMNS, KPI_WIDTH
 
@@ -118,6 +119,7 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("trades"),
             F.sum("volume").alias("volume"),
             notional_sum("price", "volume").alias("notional"),
+            vwap("price", "volume").alias("vwap"),
             F.min_by("price", key).alias("open"),
             F.max_by("price", key).alias("close"),
             F.max("price").alias("high"),
@@ -129,7 +131,7 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
             "trades",
             "volume",
             "notional",
-            (F.col("notional") / F.col("volume")).alias("vwap"),
+            "vwap",
             "open",
             "close",
             "high",
@@ -160,10 +162,10 @@ def hourly_rollup(kpis: DataFrame) -> DataFrame:
             "symbol",
             "trade_count",
             "total_volume",
-            (F.col("_price_sum") / F.col("trade_count")).alias("avg_price"),
+            within(F.col("_price_sum") / F.col("trade_count"), F.col("min_price"), F.col("max_price")).alias("avg_price"),
             "min_price",
             "max_price",
-            (F.col("_notional") / F.col("total_volume")).alias("vwap"),
+            within(F.col("_notional") / F.col("total_volume"), F.col("min_price"), F.col("max_price")).alias("vwap"),
             "max_event_delay_seconds",
         )
     )

@@ -4,7 +4,7 @@ SELECT window_start, window_end, symbol,
   max(CASE WHEN last_rank = 1 THEN price END) AS close,
   CAST(sum(volume) AS BIGINT) AS volume,
   count(*) AS trade_count,
-  CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume) AS vwap
+  least(greatest(CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume), min(price)), max(price)) AS vwap
 FROM (
   SELECT *,
     row_number() OVER (PARTITION BY window_start, symbol ORDER BY event_time, coalesce(sequence_number, -1), event_id) AS first_rank,

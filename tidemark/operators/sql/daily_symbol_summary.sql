@@ -1,6 +1,6 @@
 SELECT trade_date, symbol, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume,
   CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) AS notional,
-  CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume) AS vwap,
+  least(greatest(CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume), min(price)), max(price)) AS vwap,
   max(CASE WHEN first_rank = 1 THEN price END) AS open,
   max(CASE WHEN last_rank = 1 THEN price END) AS close,
   max(price) AS high, min(price) AS low,

@@ -12,11 +12,11 @@ FULL OUTER JOIN (
     symbol,
     count(*) AS trade_count,
     CAST(sum(volume) AS BIGINT) AS total_volume,
-    CAST(sum(CAST(price AS DECIMAL(28, 8))) AS DOUBLE) / count(price) AS avg_price,
+    least(greatest(CAST(sum(CAST(price AS DECIMAL(28, 8))) AS DOUBLE) / count(price), min(price)), max(price)) AS avg_price,
     min(price) AS min_price,
     max(price) AS max_price,
-    CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume) AS vwap,
-    CAST(sum(CAST(spread AS DECIMAL(28, 8))) AS DOUBLE) / count(spread) AS avg_spread,
+    least(greatest(CAST(sum(CAST(price AS DECIMAL(20, 8)) * CAST(volume AS DECIMAL(17, 0))) AS DOUBLE) / sum(volume), min(price)), max(price)) AS vwap,
+    least(greatest(CAST(sum(CAST(spread AS DECIMAL(28, 8))) AS DOUBLE) / count(spread), min(spread)), max(spread)) AS avg_spread,
     max(epoch_us(ingestion_time) // 1000000 - epoch_us(event_time) // 1000000) AS max_event_delay_seconds
   FROM (
     SELECT *, ask - bid AS spread, row_number() OVER (
