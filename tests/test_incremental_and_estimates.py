@@ -85,3 +85,17 @@ def test_bucketed_previous_equals_plain_window(spark, source):
     bucketed = with_previous(silver, ["symbol"], F.floor(F.unix_seconds("event_time") / 600), order, ["price"])
     plain = silver.withColumn("previous_price", F.lag("price").over(Window.partitionBy("symbol").orderBy(*order)))
     assert bucketed.exceptAll(plain).count() == 0 and plain.exceptAll(bucketed).count() == 0
+
+
+def test_incremental_change_feed_equals_full_comparison(spark, source):
+    from tidemark.plans.incremental import increment_change_feed
+
+    t0, now = jobs._increment_clock(spark, source)
+    raw = jobs.raw_ticks(spark, source)
+    increment = jobs._landed_increment(spark, source, now)
+    silver = clean.clean_ticks(raw, t0).cache()
+    before = kpis.symbol_kpis(silver, now=t0)
+    after = kpis.symbol_kpis(clean.clean_ticks(raw.unionByName(increment), now), now=now)
+    full = kpi_change_feed(before, after)
+    quick = increment_change_feed(silver, increment, now)
+    assert full.exceptAll(quick).count() == 0 and quick.exceptAll(full).count() == 0

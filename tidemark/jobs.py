@@ -452,14 +452,12 @@ def merge_kpis_increment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPI rows the landed files insert, change or remove."""
-    from tidemark.plans.incremental import kpi_change_feed as change_feed
+    from tidemark.plans.incremental import increment_change_feed
 
     t0, now = _increment_clock(spark, source_dir)
-    raw = raw_ticks(spark, source_dir)
-    before = kpis.symbol_kpis(clean.clean_ticks(raw, t0), now=t0)
-    after_raw = raw.unionByName(_landed_increment(spark, source_dir, now))
-    after = kpis.symbol_kpis(clean.clean_ticks(after_raw, now), now=now)
-    return change_feed(before, after)
+    root = new_workspace(spark, "change-feed")
+    silver = _stored_clean(spark, source_dir, t0, root)
+    return increment_change_feed(silver, _landed_increment(spark, source_dir, now), now)
 
 
 # Learned detectors ------------------------------------------------------------
