@@ -24,7 +24,7 @@ from tidemark.plans.refresh import refresh_gold as run_refresh
 from tidemark.plans.refresh import refresh_tables
 from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE, TICK_FIELDS
 from tidemark.sources import files, kafka
-from tidemark.sources.tables import join, new_workspace, qualified
+from tidemark.sources.tables import current_namespace_kept, join, new_workspace, qualified
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -82,7 +82,8 @@ def _refreshed(spark: SparkSession, source_dir: str, *stages: str) -> str:
     namespace and returns its name."""
     location = new_workspace(spark, "refresh")
     namespace = "tidemark_" + location.rsplit("-", 1)[-1]
-    refresh_tables(spark, raw_ticks(spark, source_dir), namespace, location, stages, now=data_clock(spark, source_dir))
+    with current_namespace_kept(spark):
+        refresh_tables(spark, raw_ticks(spark, source_dir), namespace, location, stages, now=data_clock(spark, source_dir))
     return namespace
 
 
@@ -150,7 +151,8 @@ def market_health(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     location = new_workspace(spark, "refresh")
     namespace = "tidemark_" + location.rsplit("-", 1)[-1]
-    return run_refresh(spark, raw_ticks(spark, source_dir), namespace, location, now=data_clock(spark, source_dir))
+    with current_namespace_kept(spark):
+        return run_refresh(spark, raw_ticks(spark, source_dir), namespace, location, now=data_clock(spark, source_dir))
 
 
 def volume_spikes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,17 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"USE `{namespace}`")
 
 
+@contextmanager
+def current_namespace_kept(spark: SparkSession):
+    """Restores the session's current namespace after a block that may
+    switch it (``ensure_namespace`` selects the namespace it creates)."""
+    previous = spark.catalog.currentDatabase()
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The namespace's tables, as ``SHOW TABLES`` lists them."""
     return spark.sql(f"SHOW TABLES IN `{namespace}`")
