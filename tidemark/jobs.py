@@ -39,10 +39,12 @@ def spread_input(df: DataFrame) -> DataFrame:
     Parsing JSON is CPU-bound; a small table stored in a few row groups would
     otherwise be parsed by a few tasks while the other cores idle. A large
     table already has far more splits than cores and is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def raw_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
