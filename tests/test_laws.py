@@ -1,4 +1,5 @@
-"""Invariants of the derived tables over the largest test tables."""
+"""Invariants of the derived tables over the largest test tables and the
+tables with odd rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +8,12 @@ from tidemark import jobs
 from tidemark.operators import anomalies, health, kpis
 
 
-@pytest.fixture(scope="module")
-def silver(spark, data_dir):
-    return jobs._silver(spark, str(data_dir / "sf0.1")).cache()
+@pytest.fixture(scope="module", params=["sf0.1", "odd"])
+def silver(spark, data_dir, request):
+    source = data_dir / request.param
+    if not source.exists():
+        pytest.skip(f"{request.param} not present")
+    return jobs._silver(spark, str(source)).cache()
 
 
 def test_kpi_laws(silver):
