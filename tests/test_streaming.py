@@ -69,3 +69,41 @@ def test_continuous_kpis_equal_batch_kpis(spark, scratch_dir):
     batch = kpis.symbol_kpis(continuous.read_clean_table(spark, table)).drop("gold_processed_time")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.first().trade_count == 2
+
+
+def _timed(event_id, hhmmss, price=100):
+    # Made-up tick for the test.
+    return json.dumps({
+        "event_id": event_id, "symbol": "AAPL", "event_time": f"2024-01-01T{hhmmss}Z", "price": price,
+        "volume": 10, "producer_time": f"2024-01-01T{hhmmss}Z", "anomaly_hint": "normal",
+    })
+
+
+def test_watermarked_kpis_emit_once_and_drop_late_ticks(spark, scratch_dir):
+    feed = f"{scratch_dir}/feed"
+    _land(spark, f"{feed}/1", [(_timed("a", "10:00:10"), "10:00:11"), (_timed("b", "10:00:20", 102), "10:00:21")])
+    _land(spark, f"{feed}/2", [(_timed("c", "10:30:00"), "10:30:01")])
+    _land(spark, f"{feed}/3", [(_timed("d", "10:30:05"), "10:30:06")])
+    _land(spark, f"{feed}/4", [(_timed("late", "10:00:30", 500), "10:40:00")])
+    _land(spark, f"{feed}/5", [(_timed("e", "10:50:00"), "10:50:01")])
+    clean_path = f"{scratch_dir}/clean"
+    continuous.stream_clean_ticks(_stream(spark, feed), clean_path, f"{scratch_dir}/ckpt")
+    kpi_path = f"{scratch_dir}/kpis"
+    clean_rows = (
+        spark.readStream.schema(continuous.read_clean_table(spark, clean_path).schema)
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(clean_path)
+    )
+    continuous.stream_kpis_with_watermark(clean_rows, kpi_path, f"{scratch_dir}/kpi_ckpt")
+    rows = spark.read.parquet(kpi_path).filter(F.col("window_start") == F.lit(at("10:00:00"))).collect()
+    assert len(rows) == 1
+    assert (rows[0].trade_count, rows[0].max_price) == (2, 102.0)
+
+
+def test_bounded_dedup_drops_copies_within_horizon(spark, scratch_dir):
+    feed = f"{scratch_dir}/feed"
+    _land(spark, f"{feed}/1", [(_timed("a", "10:00:10"), "10:00:11")])
+    _land(spark, f"{feed}/2", [(_timed("a", "10:00:10"), "10:00:40"), (_timed("b", "10:05:00"), "10:05:01")])
+    clean_path = f"{scratch_dir}/clean"
+    continuous.stream_dedup_within_watermark(_stream(spark, feed), clean_path, f"{scratch_dir}/ckpt")
+    ids = sorted(r.event_id for r in spark.read.parquet(clean_path).collect())
+    assert ids == ["a", "b"]
