@@ -101,3 +101,11 @@ def test_utc_buckets_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(row.d) == "2026-03-03"
     assert row.h == int(datetime(2026, 3, 3, 23, tzinfo=UTC).timestamp())
+
+
+def test_command_line_lists_jobs():
+    from tidemark.__main__ import job_names
+
+    names = job_names()
+    assert "kpi_trend" in names and "refresh_gold" in names and "raw_ticks" not in names
+    assert len(names) >= 70
