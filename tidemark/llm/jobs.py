@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, license_scan, mixing, secret_scan, token_counts, token_records
+from tidemark.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    mixing,
+    near_dedup,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+    token_records,
+    vector_search,
+)
 from tidemark.llm.pieces import tokenizer_file
 from tidemark.sources.tables import join, new_workspace
 
@@ -14,6 +25,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join(folder, f"{name}.parquet"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    cut = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mix = mixing.mix_sources(table(spark, folder, "documents"))
@@ -36,12 +53,23 @@ def token_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_records.record_digests(index, out)
 
 
+def best_vector_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding."""
+    return vector_search.top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, one row per document and item."""
+    found = decontamination.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence names and notices in every document."""
     found = license_scan.scan_licenses(table(spark, folder, "documents"))
@@ -62,6 +90,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, spans and their digest."""
     found = secret_scan.scan_secrets(table(spark, folder, "documents"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.frequencies import document_frequencies, plain_words
 from tidemark.llm.stages import column, id_type, small_batches
 
 
@@ -77,42 +78,13 @@ NOTICES = (
     ),
 )
 
-#: Lower-cases A-Z; turns every other ASCII character but a-z and 0-9 into a space.
-WORD_BYTES = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
-)
-
-
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(WORD_BYTES).split()
-
-
-def template_word_counts(docs: DataFrame, templates: tuple[Template, ...], text: str = "text") -> tuple[int, dict[bytes, int]]:
-    """Number of documents, and of those holding each template word.
-
-    The result has as many entries as the templates have different words."""
-    vocabulary = {w for t in templates for w in words_of(t.text)}
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for batch in small_batches(batches):
-            found[b""] += batch.num_rows
-            for value in column(batch, "text"):
-                found.update(vocabulary.intersection(words_of(value)))
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = {bytes(r["word"]): r["n"] for r in counted.collect()}
-    return counts.pop(b"", 0), counts
-
-
 class RareWordIndex:
     """Postings of each template's rarest words: word -> (template, position)."""
 
     def __init__(self, templates: tuple[Template, ...], n_docs: int, counts: dict[bytes, int], rare_words: int = 6):
         self.templates = templates
-        self.words = [words_of(t.text) for t in templates]
-        self.mandatory = [[words_of(m) for m in t.mandatory] for t in templates]
+        self.words = [plain_words(t.text) for t in templates]
+        self.mandatory = [[plain_words(m) for m in t.mandatory] for t in templates]
         self.anchors = []
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, words in enumerate(self.words):
@@ -166,7 +138,7 @@ def scan_licenses(
     for the word frequencies, and not shuffled.
     """
     templates = (*names, *notices)
-    n_docs, counts = template_word_counts(docs, templates, text)
+    n_docs, counts = document_frequencies(docs, {w for t in templates for w in plain_words(t.text)}, text)
     place = pa.struct([("label", pa.string()), ("start", pa.int64()), ("named", pa.bool_()), ("score", pa.float64())])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +146,7 @@ def scan_licenses(
         for batch in small_batches(batches):
             sizes, found = [], []
             for value in column(batch, "text"):
-                words = words_of(value)
+                words = plain_words(value)
                 sizes.append(len(words))
                 found.append(
                     [

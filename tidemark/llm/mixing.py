@@ -105,6 +105,35 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return edge.select("source", (F.col("edge") + F.when(take_edge, 1).otherwise(0)).alias("threshold"))
 
 
+def _mix_hash(doc_id: str, text: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
+
+
+def _sized(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
+    columns = {
+        "doc_id": F.col(doc_id), "source": F.col(source), "size": word_count(F.col(text)), "mix_hash": _mix_hash(doc_id, text, seed),
+    }
+    return written(docs.select(*[c.alias(name) for name, c in columns.items()]), "mix-sizes")
+
+
+def mix_plan(sized: DataFrame, weights: tuple[float, ...], share: float, most_repeats: float) -> DataFrame:
+    """A row per source ``s``: how often the mix holds it whole (``whole``), and
+    the hash prefix (``threshold``) below which documents come once more."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = written(
+        source_targets(sizes, weights, share, most_repeats).withColumn("whole", F.floor(rate + F.lit(1e-12))), "mix-targets"
+    )
+    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
+    thresholds = hash_thresholds(sized, budgets).withColumnRenamed("source", "t")
+    plan = targets.join(thresholds, F.col("source").eqNullSafe(F.col("t")), "left")
+    return written(plan.select(F.col("source").alias("s"), "source_size", "target", "whole", "threshold"), "mix-plan")
+
+
+def _repeats() -> Column:
+    return (F.col("whole") + F.when(_prefix(LEVELS) < F.col("threshold"), 1).otherwise(0)).cast("int")
+
+
 def mix_sources(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -123,25 +152,28 @@ def mix_sources(
     and then topped up. NULL texts have size 0; NULL is a source of its own;
     rows equal in id and text are taken together; an empty table gives no rows.
     """
-    sized = written(
-        docs.select(
-            F.col(doc_id).alias("doc_id"),
-            F.col(source).alias("source"),
-            word_count(F.col(text)).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("mix_hash"),
-        ),
-        "mix-sizes",
-    )
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    targets = written(targets.withColumn("whole", F.floor(rate + F.lit(1e-12))), "mix-targets")
-    budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    plan = targets.join(
-        hash_thresholds(sized, budgets).withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left"
-    ).select(F.col("source").alias("s"), "source_size", "target", "whole", "threshold")
-    picked = F.when(_prefix(LEVELS) < F.col("threshold"), 1).otherwise(0)
+    sized = _sized(docs, doc_id, text, source, seed)
+    plan = mix_plan(sized, weights, share, most_repeats)
     return (
-        sized.join(written(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("repeats", (F.col("whole") + picked).cast("int"))
+        sized.join(plan, F.col("source").eqNullSafe(F.col("s")))
+        .withColumn("repeats", _repeats())
         .select("doc_id", "size", "source", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"))
     )
+
+
+def mixed_rows(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[float, ...] = (3.0, 1.0, 2.0),
+    share: float = 1.5,
+    most_repeats: float = 2.0,
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix_sources``
+    says. Texts aren't shuffled: every row is judged by its source's threshold."""
+    plan = mix_plan(_sized(docs, doc_id, text, source, seed), weights, share, most_repeats)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("of"), _mix_hash(doc_id, text, seed).alias("mix_hash"))
+    taken = rows.join(plan, F.col("of").eqNullSafe(F.col("s"))).withColumn("repeats", _repeats()).filter("repeats > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
