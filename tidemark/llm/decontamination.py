@@ -25,7 +25,7 @@ from tidemark.llm.stages import column, small_batches
 
 PASSAGE = 96
 STRIDE = PASSAGE // 2
-ITEM_TERMS = 16
+ITEM_TERMS = 10
 
 
 class Item(NamedTuple):
@@ -212,12 +212,12 @@ def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_sh
 def with_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    least_share: float = 0.6,
-    sure_share: float = 0.8,
+    least_share: float = 0.5,
+    sure_share: float = 0.7,
     least_cosine: float = 0.25,
-    most_common: float = 0.02,
-    latent: int = 320,
-    block_items: int = 256,
+    most_common: float = 0.005,
+    latent: int = 256,
+    block_items: int = 200,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
