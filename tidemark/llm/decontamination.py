@@ -109,15 +109,20 @@ def latent_basis(sketch: np.ndarray, test: np.ndarray) -> np.ndarray:
     return left[:, size > size.max(initial=0) * 1e-4].astype(np.float32)
 
 
-def common_share(item: list[bytes], text: list[bytes], rarity: dict[bytes, float]) -> float:
-    """The heaviest common subsequence's share of the item's weight."""
+def common_share(item: list[bytes], text: list[bytes], rarity: dict[bytes, float], least: float = 0.0) -> float:
+    """The heaviest common subsequence's share of the item's weight; 0 if the
+    words that both have, in any order, already weigh less than ``least``."""
+    whole = sum(rarity[w] for w in item)
+    present = set(text)
+    if sum(rarity[w] for w in item if w in present) < least * whole:
+        return 0.0
     codes = {w: i for i, w in enumerate(dict.fromkeys(item))}
     own = np.array([codes.get(w, -1) for w in text])
     best = np.zeros(len(text) + 1)
     for word in item:
         longer = np.where(own == codes[word], best[:-1] + rarity[word], 0)
         best[1:] = np.maximum.accumulate(np.maximum(best[1:], longer))
-    return float(best[-1] / sum(rarity[w] for w in item))
+    return float(best[-1] / whole)
 
 
 def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: float, least_cosine: float, seed: int = 3) -> Space:
@@ -198,7 +203,7 @@ def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_sh
             text, start = p.owner[at[i]], int(p.start[at[i]])
             item = space.items[number]
             around = texts[text][max(0, start - STRIDE) : start + PASSAGE + STRIDE]
-            share = common_share(item.words, around, space.rarity)
+            share = common_share(item.words, around, space.rarity, least_share)
             if share < least_share or share <= found[text].get(item.item_id, {"share": 0})["share"]:
                 continue
             answer = common_share(item.words[-max(3, len(item.words) // 5) :], around, space.rarity)
