@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graphs import connected_components
-from tidemark.llm.stages import column, small_batches, written
+from tidemark.llm.stages import broadcast_if_small, column, small_batches, written
 from tidemark.llm.words import mixed, split_words, window_hashes, word_hashes
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -173,18 +173,19 @@ def near_duplicates(
     )
     banded = texts.select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy(F.col("band").alias("shared")).agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    hubs = broadcast_if_small(written(hubs.select("shared", "hub"), "near-dedup-bands"))
     candidates = banded.join(hubs, F.col("band") == F.col("shared")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(candidates.filter("a <> b").distinct())
+    clusters = connected_components(written(candidates.filter("a <> b").distinct(), "near-dedup-candidates"))
     blocks = clusters.groupBy(F.col("root").alias("r")).agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))
     )
+    places = clusters.join(blocks, F.col("root") == F.col("r")).withColumn("own", own).select("root", "node", "own", others.alias("others"))
     members = (
-        clusters.join(blocks, F.col("root") == F.col("r"))
-        .withColumn("own", own)
-        .join(comparable.select("doc_id", "text"), F.col("node") == F.col("doc_id"))
-        .select("root", "node", "own", others.alias("others"), "text")
+        comparable.select("doc_id", "text")
+        .join(broadcast_if_small(written(places, "near-dedup-clusters")), F.col("node") == F.col("doc_id"))
+        .select("root", "node", "own", "others", "text")
         .mapInArrow(take_sets, "root long, node long, own int, others array<int>, shingles binary")
         .select("root", "node", "own", F.explode("others").alias("other"), "shingles")
         .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
@@ -192,7 +193,7 @@ def near_duplicates(
     links = members.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "node").mapInArrow(
         compare, "a long, b long, similarity double"
     )
-    classes = connected_components(links)
+    classes = connected_components(written(links, "near-dedup-links"))
     classed = texts.join(classes.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left").select(
         F.col("text_key").alias("k"), F.coalesce("root", "node").alias("class")
     )

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.sources.tables import join, new_workspace
 
@@ -22,6 +23,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Marks a written table of a few numbers a row for a broadcast join if it
+    has at most ``rows`` rows; a larger one is joined by a shuffle. A join with
+    texts then doesn't move the texts as long as the other side is small."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches into short ones, which bounds the Python objects alive at once."""
     for batch in batches:
