@@ -17,23 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # ISO-8601 date-time as the feed sends it: 'T' or a space, an optional fraction
-# of up to six digits, then 'Z', a +HH:MM / +HHMM offset, or no zone (UTC).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
+# of up to six digits, then 'Z', a +HH:MM / +HHMM / +HH offset, or no zone (UTC).
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+ZONE_SUFFIX_PATTERN = r":\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)\z"
 # The producer's canonical spelling: literal T, six fraction digits, literal Z.
-MICROS_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
+MICROS_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\z"
 # Decimal or scientific notation, as JSON writes numbers.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Non-finite spellings a producer may send as quoted text.
-NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 BLANK_PATTERN = r"^\s*$"
 
-# Exact sums: prices, quotes and notionals are summed as decimals so that the
-# result does not depend on partitioning or on the order rows arrive in.
-PRICE_DECIMAL = T.DecimalType(20, 8)
-QUANTITY_DECIMAL = T.DecimalType(17, 0)
-AMOUNT_DECIMAL = T.DecimalType(28, 8)
+# Sums of prices and notionals are added up as decimals of this type, so that
+# the result does not depend on partitioning or on the order rows arrive in.
+FIXED_POINT = T.DecimalType(27, 8)
 
 
 def col(c: str | Column) -> Column:
@@ -106,8 +104,22 @@ def utc_floor(ts: str | Column, seconds: int) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Order-independent sum of a double column with up to eight decimals."""
-    return F.sum(col(c).try_cast(AMOUNT_DECIMAL)).cast("double")
+    """Sum of a double column; NULL if it has no value.
+
+    Values that a fixed-point decimal holds to twelve digits are added up as
+    such, independent of their order. The others, very large or very small,
+    are added up as doubles, so every value counts."""
+    c = col(c)
+    fixed = c.try_cast(FIXED_POINT)
+    holds = F.coalesce(F.abs(c - fixed.cast("double")) <= F.abs(c) * F.lit(1e-12), F.lit(False))
+    inside = F.coalesce(F.sum(F.when(holds, fixed)).cast("double"), F.lit(0.0))
+    outside = F.coalesce(F.sum(F.when(~holds, c)), F.lit(0.0))
+    return F.when(F.count(c) > 0, inside + outside)
+
+
+def total(c: str | Column) -> Column:
+    """Sum of a bigint column; NULL, not an error, where it exceeds a bigint."""
+    return F.try_sum(col(c))
 
 
 def within(value: Column, low: Column, high: Column) -> Column:
@@ -124,14 +136,27 @@ def exact_mean(c: str | Column) -> Column:
 
 
 def notional_sum(price: str | Column, volume: str | Column) -> Column:
-    """Exact sum of price times volume, returned as double."""
-    return F.sum(col(price).try_cast(PRICE_DECIMAL) * col(volume).cast(QUANTITY_DECIMAL)).cast("double")
+    """Sum of price times volume."""
+    return exact_sum(col(price) * col(volume).cast("double"))
 
 
 def vwap(price: str | Column = "price", volume: str | Column = "volume") -> Column:
     """Volume-weighted average price: sum(price * volume) / sum(volume),
     within the group's price range."""
-    return within(notional_sum(price, volume) / F.sum(col(volume)), F.min(col(price)), F.max(col(price)))
+    return within(notional_sum(price, volume) / F.sum(col(volume).cast("double")), F.min(col(price)), F.max(col(price)))
+
+
+def json_object(text: str | Column, schema: T.StructType, quoted_infinities: bool = False) -> Column:
+    """The text as a struct if it is one JSON object and nothing else, else NULL.
+
+    A JSON reader stops at the end of the first value. The text is therefore
+    read as the first of two array elements, the second being a mark of ours:
+    text after the object, or a second object, makes the array differ."""
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(quoted_infinities).lower()}
+    read = F.from_json(F.concat(F.lit("["), col(text), F.lit(',{"_end":"."}]')), T.ArrayType(marked), options)
+    alone = F.transform(F.array(read), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["_end"] == "."), F.get(a, F.lit(0))))
+    return F.get(alone, F.lit(0))
 
 
 def tick_order() -> list[Column]:

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import notional_sum, utc_date, utc_floor
+from tidemark.functions.columns import notional_sum, total, utc_date, utc_floor
 from tidemark.functions.ordered import ORDER_BLOCK, ORDER_BUCKET_SECONDS, with_previous, with_running_max
 
 
@@ -23,8 +23,8 @@ def exchange_breakdown(silver: DataFrame) -> DataFrame:
     is a window over the small aggregated table, not over ticks."""
     per_venue = silver.groupBy(utc_date("event_time").alias("trade_date"), "exchange").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.sum("volume").alias("volume"),
-        F.sum(F.col("price").try_cast("decimal(20,8)") * F.col("volume").cast("decimal(17,0)")).alias("_notional"),
+        total("volume").alias("volume"),
+        notional_sum("price", "volume").alias("_notional"),
     )
     day = Window.partitionBy("trade_date")
     return per_venue.select(
@@ -32,8 +32,8 @@ def exchange_breakdown(silver: DataFrame) -> DataFrame:
         "exchange",
         "trades",
         "volume",
-        F.col("_notional").cast("double").alias("notional"),
-        (F.col("_notional").cast("double") / F.sum("_notional").over(day).cast("double")).alias("notional_share"),
+        F.col("_notional").alias("notional"),
+        (F.col("_notional") / F.sum("_notional").over(day)).alias("notional_share"),
     )
 
 
@@ -129,5 +129,5 @@ def burst_sessions(
     return sessions.groupBy("symbol", "session_start").agg(
         (F.max("event_time") + F.lit(gap)).alias("session_end"),
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
+        total("volume").alias("total_volume"),
     )

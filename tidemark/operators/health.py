@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import clock, tick_order_key
+from tidemark.functions.columns import clock, tick_order_key, total
 from tidemark.schemas import HEALTH_COLUMNS
 
 DEFAULT_MAX_AGE = timedelta(minutes=5)
@@ -21,7 +21,7 @@ def latest_by_symbol(silver: DataFrame) -> DataFrame:
         F.max("event_time").alias("latest_event_time"),
         F.max_by("price", tick_order_key()).alias("last_price"),
         F.count(F.lit(1)).alias("total_events"),
-        F.sum("volume").alias("total_volume"),
+        total("volume").alias("total_volume"),
         F.max("event_delay_seconds").alias("max_event_delay_seconds"),
     )
 

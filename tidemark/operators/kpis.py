@@ -19,6 +19,7 @@ from tidemark.functions.columns import (
     exact_sum,
     notional_sum,
     tick_order_key,
+    total,
     utc_date,
     utc_floor,
     vwap,
@@ -37,7 +38,7 @@ def symbol_kpis(
         silver.groupBy(F.window("event_time", width).alias("window"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("trade_count"),
-            F.sum("volume").alias("total_volume"),
+            total("volume").alias("total_volume"),
             exact_mean("price").alias("avg_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
@@ -68,7 +69,7 @@ def ohlcv_bars(silver: DataFrame, width: str = KPI_WIDTH) -> DataFrame:
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max_by("price", key).alias("close"),
-            F.sum("volume").alias("volume"),
+            total("volume").alias("volume"),
             F.count(F.lit(1)).alias("trade_count"),
             vwap("price", "volume").alias("vwap"),
         )
@@ -95,7 +96,7 @@ def sliding_vwap(silver: DataFrame, length: str = "5 minutes", slide: str = "1 m
         silver.groupBy(F.window("event_time", length, slide).alias("window"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("trade_count"),
-            F.sum("volume").alias("total_volume"),
+            total("volume").alias("total_volume"),
             vwap("price", "volume").alias("vwap"),
         )
         .select(
@@ -117,7 +118,7 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
         silver.groupBy(utc_date("event_time").alias("trade_date"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("trades"),
-            F.sum("volume").alias("volume"),
+            total("volume").alias("volume"),
             notional_sum("price", "volume").alias("notional"),
             vwap("price", "volume").alias("vwap"),
             F.min_by("price", key).alias("open"),

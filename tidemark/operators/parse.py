@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (
     finite_or_null,
     iso_instant,
+    json_object,
     micros_z_instant,
     text_to_bigint,
     text_to_double,
@@ -29,7 +30,7 @@ def parse_once(df: DataFrame, text: str, schema, keep: list[str]) -> DataFrame:
     fields followed by the ``keep`` columns. The whole parsed struct passes
     through the generator; selecting single fields of ``from_json`` directly
     would let the optimizer split it into one parse per field."""
-    parsed = F.from_json(F.col(text), schema).alias("_parsed")
+    parsed = json_object(text, schema, quoted_infinities=schema == STRICT_TICK_SCHEMA).alias("_parsed")
     kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
     return df.select(F.inline_outer(F.array(F.struct(parsed, *kept)))).select(
         *[F.col("_parsed").getField(name).alias(name) for name in schema.fieldNames()],

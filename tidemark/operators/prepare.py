@@ -68,8 +68,8 @@ def with_exchange(
     trades: DataFrame, instruments: DataFrame, seed: int = DEFAULT_SEED, key: str = "trade_id"
 ) -> DataFrame:
     """Adds a venue: 'CRYPTO' for symbols ending in 'USD', otherwise a draw
-    from the symbol's listed venues, or from all listed non-crypto venues for
-    a symbol that is not listed or lists none.
+    from the symbol's listed venues other than 'CRYPTO' (unless it lists no
+    other), or from all such venues for a symbol that is not listed or lists none.
 
     The instrument list is a small, fixed-size reference table; Spark
     broadcasts it to the join when its measured size allows. The fallback
@@ -82,7 +82,8 @@ def with_exchange(
     )
     listed = instruments.select("symbol", F.col("venues").alias("_venues"))
     joined = trades.join(listed, "symbol", "left")
-    choices = F.when(F.size(F.col("_venues")) > 0, F.col("_venues")).otherwise(fallback)
+    others = F.array_remove("_venues", NON_CRYPTO)
+    choices = F.when(F.size(others) > 0, others).when(F.size("_venues") > 0, F.col("_venues")).otherwise(fallback)
     index = (F.floor(uniform(seed, "venue", key) * F.size(choices)) + 1).cast("int")
     venue = F.when(F.col("symbol").endswith("USD"), F.lit(NON_CRYPTO)).otherwise(F.element_at(choices, index))
     return joined.withColumn("exchange", venue).drop("_venues").select(*trades.columns, "exchange")

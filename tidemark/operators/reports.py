@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import total
+
 from tidemark.operators.parse import preview_parsed_columns
 
 FEED_COLUMNS = [
@@ -73,7 +75,7 @@ def symbol_activity(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.sum("volume").alias("total_volume"),
+            total("volume").alias("total_volume"),
         )
         .orderBy(F.col("events").desc(), F.col("symbol").asc())
     )

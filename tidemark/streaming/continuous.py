@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.columns import exact_mean, utc_date, vwap
+from tidemark.functions.columns import exact_mean, total, utc_date, vwap
 from tidemark.operators.anomalies import alerts
 from tidemark.operators.clean import enrich, keep_rank, typed_with_payload, valid_ticks
 from tidemark.operators.kpis import symbol_kpis
@@ -112,7 +112,7 @@ def stream_anomaly_alerts(
 def _kpi_state(clean_stream: DataFrame, width: str) -> DataFrame:
     return clean_stream.groupBy(F.window("event_time", width).alias("window"), "symbol").agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
+        total("volume").alias("total_volume"),
         exact_mean("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
