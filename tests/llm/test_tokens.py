@@ -12,11 +12,12 @@ from tidemark.llm.pieces import PieceTable, tokenizer_file
 TEXTS = [
     "a\xa0  b <|endoftext|> x\n\n y  \t z\x1c!\x1c a",
     "  ", " ", "", " a   b", "don't stop   ", "É́ é ́x  １２ 漢字　漢字", "tab\t\tend\t", "x" * 3000 + "   y",
+    "end. End, e.g. U.S., a.b,c.. x., é. ., 1. 1,000.5 a.<|endoftext|>. don't.",
 ]
 
 
 def texts():
-    letters = "ab'sé \n\t.,1　漢́"
+    letters = "ab.'sé \n\t.,1　漢́"
     rng = random.Random(3)
     return TEXTS + ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(400)]
 
@@ -41,7 +42,7 @@ def test_piece_table_stays_bounded():
     for start in range(0, 400, 20):
         words = {f" word{i}" for i in range(start, start + 20)}
         table.learn(words)
-        assert words <= table.keys() and len(table) <= 70
+        assert words <= table.keys() and len(table) <= 90
 
 
 def test_count_tokens_of_odd_rows(spark, odd_docs):

@@ -67,7 +67,7 @@ def read_frame(stream) -> bytes:
 @cache
 def piece_bytes(tokenizer_path: str, kind: str) -> PieceTable:
     """Pieces' ids as stored; one table per Python process, kept between tasks."""
-    return PieceTable(tokenizer_path, lambda ids: np.array(ids, kind).tobytes())
+    return PieceTable(tokenizer_path, lambda ids: struct.pack(f"<{len(ids)}{'H' if kind == '<u2' else 'I'}", *ids))
 
 
 def write_records(
