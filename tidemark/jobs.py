@@ -19,7 +19,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, anomalies, clean, health, kpis, parse, prepare, quality, reports
+from tidemark.operators import activity, anomalies, clean, feed_review, health, kpis, market, parse, prepare, quality, reports
 from tidemark.plans.refresh import refresh_gold as run_refresh
 from tidemark.plans.refresh import refresh_tables
 from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE, TICK_FIELDS
@@ -330,6 +330,39 @@ def unknown_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     return health.unknown_symbols(_silver(spark, source_dir), table(spark, source_dir, "instruments"))
 
 
+def trade_execution_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.trade_execution_quality(table(spark, source_dir, "trade_prints"), _silver(spark, source_dir))
+
+
+def vwap_deviation_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.vwap_deviation_alerts(_silver(spark, source_dir))
+
+
+def market_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.market_index(_silver(spark, source_dir), table(spark, source_dir, "instruments"))
+
+
+# Feed reviews -----------------------------------------------------------------
+
+
+def venue_quote_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_review.venue_quote_quality(_silver(spark, source_dir))
+
+
+def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_review.feed_schema_drift(raw_ticks(spark, source_dir))
+
+
+def tune_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_review.tune_thresholds(_silver(spark, source_dir))
+
+
+def late_tick_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.plans.incremental import late_tick_impact as changed_by_late_ticks
+
+    return changed_by_late_ticks(raw_ticks(spark, source_dir))
+
+
 # Feeds out ------------------------------------------------------------------
 
 
