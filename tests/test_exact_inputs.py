@@ -61,6 +61,14 @@ def test_only_whole_json_objects_are_ticks(spark):
     assert [r["message_key"] for r in files.file_envelope(lines, AT).collect()] == ["A"] + [None] * (len(BAD) - 1)
 
 
+def test_strict_parse_knows_three_quoted_words(spark):
+    words = ["NaN", "Infinity", "-Infinity", "+INF", "INF", "-INF", "+Infinity", "1.5"]
+    rows = [(None, None, None, AT, None, f'{{"price":"{w}","bid":2.5}}', AT, "files") for w in words]
+    found = parse.parse_ticks_strict(spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1)).collect()
+    assert [str(r["price"]) for r in found] == ["nan", "inf", "-inf"] + ["None"] * 5
+    assert {r["bid"] for r in found} == {2.5}
+
+
 def test_time_offsets(spark):
     texts = ["2024-01-01T12:00:00+02", "2024-01-01T12:00:00+0200", "2024-01-01T12:00:00.000+02:00", "2024-01-01 10:00:00", "2024-01-01T10:00:00Z"]
     bad = ["2024-01-01T10:00:00Z\n", "2024-01-01T10:00:00+2", "2024-01-01"]

@@ -306,15 +306,11 @@ def top_symbols_by_notional(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hint_vs_detection(spark: SparkSession, source_dir: str) -> DataFrame:
-    now = data_clock(spark, source_dir)
-    silver = _silver(spark, source_dir, now)
-    return anomalies.hint_vs_detection(silver, anomalies.detect_anomalies(silver, now=now))
+    return anomalies.hint_vs_detection(_silver(spark, source_dir))
 
 
 def anomaly_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    now = data_clock(spark, source_dir)
-    silver = _silver(spark, source_dir, now)
-    return anomalies.anomaly_rate_by_hour(silver, anomalies.detect_anomalies(silver, now=now))
+    return anomalies.anomaly_rate_by_hour(_silver(spark, source_dir))
 
 
 def price_jumps_from_prices(spark: SparkSession, source_dir: str) -> DataFrame:

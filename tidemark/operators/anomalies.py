@@ -134,31 +134,33 @@ def detect_anomalies(
     return found.withColumn("gold_processed_time", clock(now)).select(*ANOMALY_COLUMNS)
 
 
-def hint_vs_detection(silver: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Producer labels against rule detections: one row per (label, detected
-    type) pair, 'none' for ticks no rule flagged.
+def _rules_met() -> Column:
+    """Names of the rules that a tick meets at the default thresholds."""
+    rules = _rules(VOLUME_SPIKE_THRESHOLD, SPREAD_RATIO_THRESHOLD, DELAY_THRESHOLD_SECONDS)
+    return F.array_compact(F.array(*[F.when(met, F.lit(name)) for name, (met, _) in zip(ANOMALY_TYPES, rules)]))
+
 
-    Both sides are keyed by event id, so the join and the final count share
-    nothing larger than a tick row; the count combines map-side."""
-    detected = anomalies.select("event_id", F.col("anomaly_type").alias("detected_type"))
-    paired = silver.select("event_id", "anomaly_hint").join(detected, "event_id", "left")
+def hint_vs_detection(silver: DataFrame) -> DataFrame:
+    """Producer labels against rule detections: one row per (label, detected
+    type) pair, 'none' for ticks no rule flagged."""
+    met = _rules_met()
+    detected = F.when(F.size(met) == 0, F.array(F.lit("none"))).otherwise(met)
     return (
-        paired.withColumn("detected_type", F.coalesce("detected_type", F.lit("none")))
+        silver.select("anomaly_hint", F.explode(detected).alias("detected_type"))
         .groupBy("anomaly_hint", "detected_type")
         .agg(F.count(F.lit(1)).alias("ticks"))
     )
 
 
-def anomaly_rate_by_hour(silver: DataFrame, anomalies: DataFrame) -> DataFrame:
+def anomaly_rate_by_hour(silver: DataFrame) -> DataFrame:
     """Per symbol and UTC hour of event time: ticks, anomaly rows and the
     share of ticks with at least one anomaly."""
-    per_tick = anomalies.groupBy("event_id").agg(F.count(F.lit(1)).alias("rows"))
-    joined = silver.select("event_id", "symbol", "event_time").join(per_tick, "event_id", "left")
-    return joined.groupBy(utc_floor("event_time", 3600).alias("hour_start"), "symbol").agg(
+    found = silver.select("symbol", utc_floor("event_time", 3600).alias("hour_start"), F.size(_rules_met()).alias("rules"))
+    return found.groupBy("hour_start", "symbol").agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("anomaly_rows"),
-        F.count("rows").alias("anomalous_ticks"),
-        (F.count("rows") / F.count(F.lit(1))).alias("anomaly_rate"),
+        F.sum("rules").alias("anomaly_rows"),
+        F.count_if(F.col("rules") > 0).alias("anomalous_ticks"),
+        (F.count_if(F.col("rules") > 0) / F.count(F.lit(1))).alias("anomaly_rate"),
     )
 
 

@@ -11,7 +11,7 @@ single parse and still emits one row (all NULLs) for a malformed message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -99,10 +99,18 @@ def parse_ticks_strict(raw: DataFrame) -> DataFrame:
     """Diagnostic parse with native JSON types.
 
     Numeric keys accept only JSON numbers that fit their type (plus the quoted
-    words NaN and Infinity for doubles); a quoted number is NULL here, unlike
+    words NaN, Infinity and -Infinity for doubles); a quoted number is NULL here, unlike
     in ``parse_ticks``. ``ingestion_time`` is kept.
     """
-    return _flatten(raw, STRICT_TICK_SCHEMA, ["ingestion_time"])
+    read = _flatten(raw, STRICT_TICK_SCHEMA, ["ingestion_time", "raw_json"])
+
+    def as_spelled(name: str) -> Column:
+        """The reader also takes words like +INF; infinite values are rare, so
+        only their text is looked up again."""
+        spelled = F.get_json_object("raw_json", f"$.{name}").isin("Infinity", "-Infinity")
+        return F.when(F.abs(name) == float("inf"), F.when(spelled, F.col(name))).otherwise(F.col(name))
+
+    return read.withColumns({name: as_spelled(name) for name in ("price", "bid", "ask")}).drop("raw_json")
 
 
 def preview_parsed_columns(strict: DataFrame) -> DataFrame:
