@@ -13,7 +13,7 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 class WordHashes(dict):
     """64-bit hashes by word. The table starts anew at ``limit`` words."""
 
-    limit = 400_000
+    limit = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
