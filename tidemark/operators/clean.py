@@ -206,10 +206,6 @@ def duplicate_ticks(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_columns(typed: DataFrame) -> DataFrame:
-    return typed.select(*TYPED_COLUMNS)
-
-
 __all__ = [
     "RAW_COLUMNS",
     "REJECTION_REASONS",
@@ -226,7 +222,6 @@ __all__ = [
     "keep_rank",
     "rejected_ticks",
     "rejection_reason",
-    "typed_columns",
     "typed_with_payload",
     "valid_ticks",
 ]

@@ -54,14 +54,6 @@ def silver_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_row_counts(kpis: DataFrame, anomalies: DataFrame, health: DataFrame) -> DataFrame:
-    """Row counts of the three dashboard tables as one row."""
-    k = kpis.agg(F.count(F.lit(1)).alias("kpi_rows"))
-    a = anomalies.agg(F.count(F.lit(1)).alias("anomaly_rows"))
-    h = health.agg(F.count(F.lit(1)).alias("market_health_rows"))
-    return k.select(F.col("kpi_rows"), a.scalar().alias("anomaly_rows"), h.scalar().alias("market_health_rows"))
-
-
 def contract_violations(typed: DataFrame) -> DataFrame:
     """Rows breaking the tick contract: a missing required field (all but the
     hint), a non-finite or non-positive price, a non-positive volume, or a bid

@@ -33,13 +33,6 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"{name} has no location")
 
 
-def read_table_files(spark: SparkSession, name: str):
-    """Reads a table's folder directly (any depth), as ingest writes it."""
-    from tidemark.streaming.ingest import read_raw_table
-
-    return read_raw_table(spark, table_location(spark, name))
-
-
 def table_bytes(spark: SparkSession, name: str) -> int:
     """The table's size on disk as the optimizer measures it (file sizes)."""
     stats = spark.table(name)._jdf.queryExecution().optimizedPlan().stats()

@@ -8,7 +8,6 @@ Parquet replaces are not atomic the way a transactional table format is; keep
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -40,16 +39,41 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     root = shared_root(spark)
     path = join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    store, folder = file_system(spark, path)
+    store.mkdirs(folder)
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target))
+    store, target = file_system(spark, path)
+    return bool(store.exists(target))
+
+
+def write_once(df: DataFrame, folder: str, name: str, format: str = "parquet") -> None:
+    """Writes ``df`` as the subfolder ``name`` of a table folder, and keeps what is
+    there if it is there already.
+
+    The rows are written aside and moved into place in one step, so a micro-batch
+    that is run again after a crash neither repeats rows nor gives files that a
+    stream has read a second name. Its rows are computed again all the same, as a
+    stream's state is only stored with them. Readers skip the folder written to
+    at first, as its name starts with an underscore. Object stores without a
+    one-step move need a transactional table format instead."""
+    aside = join(folder, "_incoming", f"{name}-{uuid.uuid4().hex}")
+    df.write.format(format).mode("errorifexists").save(aside)
+    store, source = file_system(df.sparkSession, aside)
+    final = file_system(df.sparkSession, join(folder, name))[1]
+    if store.exists(final):
+        store.delete(source, True)
+    elif not store.rename(source, final):
+        raise OSError(f"could not move {aside} to {final}")
 
 
 def join(*parts: str) -> str:
@@ -59,28 +83,25 @@ def join(*parts: str) -> str:
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Creates the namespace if it is missing and makes it current."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
-    spark.sql(f"USE `{namespace}`")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}{where}")
+    spark.sql(f"USE {quoted(namespace)}")
 
 
 @contextmanager
 def current_namespace_kept(spark: SparkSession):
     """Restores the session's current namespace after a block that may
     switch it (``ensure_namespace`` selects the namespace it creates)."""
-    previous = spark.catalog.currentDatabase()
+    catalog, namespace = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
     try:
         yield
     finally:
-        spark.catalog.setCurrentDatabase(previous)
+        spark.catalog.setCurrentCatalog(catalog)
+        spark.catalog.setCurrentDatabase(namespace)
 
 
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The namespace's tables, as ``SHOW TABLES`` lists them."""
-    return spark.sql(f"SHOW TABLES IN `{namespace}`")
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+    return spark.sql(f"SHOW TABLES IN {quoted(namespace)}")
 
 
 def replace_table(
@@ -99,5 +120,10 @@ def replace_table(
     writer.saveAsTable(name)
 
 
+def quoted(namespace: str) -> str:
+    """``schema`` or ``catalog.schema`` with each part quoted."""
+    return ".".join(f"`{part}`" for part in namespace.split("."))
+
+
 def qualified(namespace: str, table: str) -> str:
-    return f"`{namespace}`.`{table}`"
+    return f"{quoted(namespace)}.`{table}`"

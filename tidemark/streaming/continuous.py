@@ -8,9 +8,8 @@ micro-batch the copies of an id are ranked as the batch cleaning ranks them;
 a copy from an earlier micro-batch always wins.
 
 ``stream_symbol_kpis`` keeps every (minute, symbol) window open: a late tick
-updates its window whenever it arrives. Each micro-batch's changed windows
-are upserted into a KPI table partitioned by UTC date, rewriting only the
-dates that changed.
+updates its window whenever it arrives. Each micro-batch appends the windows it
+changed, and readers take the latest version of each window.
 
 ``stream_anomaly_alerts`` checks each clean tick once, as it arrives.
 
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.columns import exact_mean, total, utc_date, vwap
 from tidemark.operators.anomalies import alerts
 from tidemark.operators.clean import enrich, keep_rank, typed_with_payload, valid_ticks
 from tidemark.operators.kpis import symbol_kpis
@@ -39,7 +37,7 @@ from tidemark.schemas import (
     TYPED_COLUMNS,
     VOLUME_SPIKE_THRESHOLD,
 )
-from tidemark.sources.tables import join, path_exists
+from tidemark.sources.tables import write_once
 
 
 def first_copies(raw_stream: DataFrame) -> DataFrame:
@@ -75,11 +73,12 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
 
 def stream_clean_ticks(raw_stream: DataFrame, clean_path: str, checkpoint: str) -> StreamingQuery:
     """Appends the ids each micro-batch sees for the first time to the clean
-    table folder. Each micro-batch writes its own subfolder, overwritten if
-    the batch is retried, so a restart neither repeats nor loses ids."""
+    table folder. Each micro-batch has its own subfolder, which appears whole and
+    stays as it is if the batch is run again, so a restart neither repeats nor
+    loses ids, here or in a stream that reads the table."""
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
-        new_clean_rows(updated).write.mode("overwrite").parquet(join(clean_path, f"batch-{batch_id:012d}"))
+        write_once(new_clean_rows(updated), clean_path, f"batch-{batch_id:012d}")
 
     state = first_copies(raw_stream)
     return _run(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
@@ -109,67 +108,26 @@ def stream_anomaly_alerts(
     return _run(rows.writeStream.format("parquet").option("path", anomaly_path).outputMode("append"), checkpoint)
 
 
-def _kpi_state(clean_stream: DataFrame, width: str) -> DataFrame:
-    return clean_stream.groupBy(F.window("event_time", width).alias("window"), "symbol").agg(
-        F.count(F.lit(1)).alias("trade_count"),
-        total("volume").alias("total_volume"),
-        exact_mean("price").alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        vwap("price", "volume").alias("vwap"),
-        exact_mean("spread").alias("avg_spread"),
-        F.max("event_delay_seconds").alias("max_event_delay_seconds"),
-    )
-
-
-def upsert_kpis(spark: SparkSession, changed: DataFrame, kpi_path: str) -> None:
-    """Replaces the changed (window, symbol) rows of a date-partitioned KPI
-    table, rewriting only the dates that changed."""
-    changed = changed.withColumn("kpi_date", utc_date("window_start"))
-    if path_exists(spark, kpi_path):
-        existing = spark.read.schema(changed.schema).parquet(kpi_path)
-        dates = changed.select("kpi_date").distinct()
-        kept = existing.join(dates, "kpi_date", "left_semi").join(
-            changed.select("window_start", "symbol"), ["window_start", "symbol"], "left_anti"
-        )
-        changed = kept.unionByName(changed.select(*kept.columns))
-    merged = changed.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kpi_date")
-        .parquet(kpi_path)
-    )
-
-
 def stream_symbol_kpis(
     clean_stream: DataFrame, kpi_path: str, checkpoint: str, width: str = KPI_WIDTH
 ) -> StreamingQuery:
-    """Keeps the per-minute KPI table current; windows stay open for late ticks."""
-    state = _kpi_state(clean_stream, width)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "symbol",
-            "trade_count",
-            "total_volume",
-            "avg_price",
-            "min_price",
-            "max_price",
-            "vwap",
-            "avg_spread",
-            "max_event_delay_seconds",
-            F.current_timestamp().alias("gold_processed_time"),
-        )
-        upsert_kpis(batch.sparkSession, changed, kpi_path)
+    """Keeps the per-minute KPI table current; windows stay open for late ticks.
 
-    return _run(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    Each micro-batch appends the windows it changed, whole, and rewrites nothing.
+    ``read_kpi_table`` takes the latest version of each."""
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        write_once(changed.withColumn("version", F.lit(batch_id).cast("bigint")), kpi_path, f"batch-{batch_id:012d}")
+
+    kpis = symbol_kpis(clean_stream, width, F.current_timestamp())
+    return _run(kpis.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_kpi_table(spark: SparkSession, kpi_path: str) -> DataFrame:
-    return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
+    """The latest version of every (window, symbol) of a continuous KPI table."""
+    versions = spark.read.option("recursiveFileLookup", "true").parquet(kpi_path)
+    latest = F.max_by(F.struct(*KPI_COLUMNS), "version").alias("latest")
+    return versions.groupBy("window_start", "symbol").agg(latest).select("latest.*")
 
 
 def stream_kpis_with_watermark(

@@ -3,8 +3,8 @@
 The raw table is a folder of Parquet files that several writers append to:
 the file stream, the broker stream and one-off loads. Each micro-batch is
 written through ``foreachBatch`` into its own subfolder named after the stream
-and the batch id. If a batch is re-run after a failure, it overwrites its own
-folder, so every batch lands exactly once; the checkpoint records which
+and the batch id. If a batch is re-run after a failure, it finds its folder in
+place, so every batch lands exactly once; the checkpoint records which
 batches are done and which input (files, offsets) they covered.
 
 Runs use ``trigger(availableNow=True)``: process everything that has arrived,
@@ -22,21 +22,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.schemas import DEFAULT_TOPIC, RAW_SCHEMA, RAW_TABLE
 from tidemark.sources.files import file_envelope, read_landing_files
 from tidemark.sources.kafka import kafka_envelope, read_kafka, subscribed
-from tidemark.sources.tables import join, qualified
+from tidemark.sources.tables import join, qualified, write_once
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """All rows of a raw table folder, whatever stream or load wrote them."""
-    return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    if format == "delta":
+        return spark.read.format(format).load(path)
+    return spark.read.format(format).schema(RAW_SCHEMA).option("recursiveFileLookup", "true").load(path)
 
 
-def register_raw_table(spark: SparkSession, namespace: str, path: str) -> str:
+def register_raw_table(spark: SparkSession, namespace: str, path: str, format: str = "parquet") -> str:
     """Names the raw table folder in the catalog and returns the table name."""
     name = qualified(namespace, RAW_TABLE)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    options = "" if format == "delta" else "OPTIONS (recursiveFileLookup 'true') "
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {format} "
+        f"{options}LOCATION '{path}'"
     )
     return name
 
@@ -59,16 +62,22 @@ def raw_target(spark: SparkSession, path_or_table: str) -> str:
     return path_or_table
 
 
-def append_available(stream: DataFrame, path: str, checkpoint: str, label: str) -> StreamingQuery:
+def append_available(stream: DataFrame, path: str, checkpoint: str, label: str, format: str = "parquet") -> StreamingQuery:
     """Appends everything available on ``stream`` to the raw table folder
     (or ``table:<name>``), then stops. Blocks until the run is complete and
-    re-raises its error."""
+    re-raises its error.
+
+    A Delta table is appended to in transactions that carry the batch's number,
+    so that a batch run again is ignored. Other formats get a subfolder a batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = raw_target(batch.sparkSession, path)
-        batch.select(*RAW_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            join(target, f"{label}-{batch_id:012d}")
-        )
+        rows = batch.select(*RAW_SCHEMA.fieldNames())
+        if format == "delta":
+            once = {"txnAppId": checkpoint, "txnVersion": str(batch_id)}
+            rows.write.format(format).options(**once).mode("append").save(target)
+        else:
+            write_once(rows, target, f"{label}-{batch_id:012d}", format)
 
     query = (
         stream.writeStream.queryName(f"ingest_{label}_{uuid.uuid4().hex[:8]}")
@@ -89,13 +98,14 @@ def ingest_files(
     now: datetime | Column | None = None,
     max_files_per_trigger: int | None = None,
     max_file_age: str | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Lands every non-blank line of files new under ``landing``.
 
     ``ingestion_time`` is ``now`` when given, else the micro-batch time; with
     the default trigger a run is one micro-batch, so one value per run."""
     lines = read_landing_files(spark, landing, max_files_per_trigger, max_file_age)
-    return append_available(file_envelope(lines, now), path, checkpoint, "files")
+    return append_available(file_envelope(lines, now), path, checkpoint, "files", format)
 
 
 def ingest_records(
@@ -104,9 +114,10 @@ def ingest_records(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     now: datetime | Column | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Lands broker records of ``topic`` from any streaming record source."""
-    return append_available(kafka_envelope(subscribed(records, topic), now), path, checkpoint, "kafka")
+    return append_available(kafka_envelope(subscribed(records, topic), now), path, checkpoint, "kafka", format)
 
 
 def ingest_kafka(
@@ -119,8 +130,9 @@ def ingest_kafka(
     password: str | None = None,
     now: datetime | Column | None = None,
     max_offsets_per_trigger: int | None = None,
+    **security: str,
 ) -> StreamingQuery:
     """Lands the topic from its earliest offsets (first run) or from the
     checkpoint's offsets (later runs)."""
-    records = read_kafka(spark, servers, topic, user, password, max_offsets_per_trigger)
+    records = read_kafka(spark, servers, topic, user, password, max_offsets_per_trigger, **security)
     return ingest_records(records, path, checkpoint, topic, now)
