@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import activity, anomalies, clean, feed_review, health, kpis, market, parse, prepare, quality, reports
+from tidemark.plans import dated_tables
 from tidemark.plans.refresh import refresh_gold as run_refresh
 from tidemark.plans.refresh import refresh_tables
-from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_TABLE, TICK_FIELDS
+from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_COLUMNS, KPI_TABLE, SILVER_COLUMNS, TICK_FIELDS
 from tidemark.sources import files, kafka
-from tidemark.sources.tables import current_namespace_kept, join, new_workspace, qualified
+from tidemark.sources.tables import current_namespace_kept, ensure_namespace, join, new_workspace, qualified
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -432,41 +433,38 @@ def _landed_increment(spark: SparkSession, source_dir: str, now: datetime) -> Da
     return files.file_envelope(table(spark, source_dir, "tick_lines"), now)
 
 
-def _stored_clean(spark: SparkSession, source_dir: str, t0: datetime, root: str) -> DataFrame:
-    path = join(root, "clean_v1")
-    clean.clean_ticks(raw_ticks(spark, source_dir), t0).write.parquet(path)
-    return spark.read.parquet(path)
+def _merge_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_workspace(spark, name)
+    namespace = "tidemark_" + root.rsplit("-", 1)[-1]
+    with current_namespace_kept(spark):
+        ensure_namespace(spark, namespace, root)
+    return root, namespace
 
 
 def merge_silver_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the clean table as of the raw table's clock, then upserts the
-    landed files into it by event id; returns the new version as written."""
-    from tidemark.plans.incremental import merge_clean_increment
-
+    landed files into it by event id, rewriting only the dates they change."""
     t0, now = _increment_clock(spark, source_dir)
-    root = new_workspace(spark, "merge-clean")
-    silver = _stored_clean(spark, source_dir, t0, root)
-    merged, _, _ = merge_clean_increment(silver, _landed_increment(spark, source_dir, now), now)
-    merged.write.parquet(join(root, "clean_v2"))
-    return spark.read.parquet(join(root, "clean_v2"))
+    root, namespace = _merge_namespace(spark, "merge-clean")
+    name = qualified(namespace, CLEAN_TABLE)
+    dated_tables.create_dated_table(clean.clean_ticks(raw_ticks(spark, source_dir), t0), name, "event_time", join(root, "clean"))
+    dated_tables.merge_clean_table(spark, name, _landed_increment(spark, source_dir, now), now, join(root, "clean-merges"))
+    return spark.table(name).select(*SILVER_COLUMNS)
 
 
 def merge_kpis_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the clean and KPI tables, merges the landed files into the clean
     table and upserts only the KPI windows the merge touched."""
-    from tidemark.plans.incremental import merge_clean_increment, merge_kpi_increment
-
     t0, now = _increment_clock(spark, source_dir)
-    root = new_workspace(spark, "merge-kpis")
-    silver = _stored_clean(spark, source_dir, t0, root)
-    kpis.symbol_kpis(silver, now=t0).write.parquet(join(root, "kpis_v1"))
-    stored_kpis = spark.read.parquet(join(root, "kpis_v1"))
-    merged, written, replaced = merge_clean_increment(silver, _landed_increment(spark, source_dir, now), now)
-    merged.write.parquet(join(root, "clean_v2"))
-    merged = spark.read.parquet(join(root, "clean_v2"))
-    new_kpis = merge_kpi_increment(stored_kpis, merged, written, replaced, now)
-    new_kpis.write.parquet(join(root, "kpis_v2"))
-    return spark.read.parquet(join(root, "kpis_v2"))
+    root, namespace = _merge_namespace(spark, "merge-kpis")
+    clean_name, kpi_name = qualified(namespace, CLEAN_TABLE), qualified(namespace, KPI_TABLE)
+    dated_tables.create_dated_table(clean.clean_ticks(raw_ticks(spark, source_dir), t0), clean_name, "event_time", join(root, "clean"))
+    stored = spark.table(clean_name).select(*SILVER_COLUMNS)
+    dated_tables.create_dated_table(kpis.symbol_kpis(stored, now=t0), kpi_name, "window_start", join(root, "kpis"))
+    increment = _landed_increment(spark, source_dir, now)
+    changes = dated_tables.merge_clean_table(spark, clean_name, increment, now, join(root, "clean-merges"))
+    dated_tables.merge_kpi_table(spark, kpi_name, clean_name, changes, now, join(root, "kpi-merges"))
+    return spark.table(kpi_name).select(*KPI_COLUMNS)
 
 
 def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -475,7 +473,9 @@ def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t0, now = _increment_clock(spark, source_dir)
     root = new_workspace(spark, "change-feed")
-    silver = _stored_clean(spark, source_dir, t0, root)
+    path = join(root, "clean")
+    clean.clean_ticks(raw_ticks(spark, source_dir), t0).write.parquet(path)
+    silver = spark.read.parquet(path)
     return increment_change_feed(silver, _landed_increment(spark, source_dir, now), now)
 
 
