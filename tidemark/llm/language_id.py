@@ -1,8 +1,10 @@
 """Language identification by compression.
 
-For every language, a dictionary is filled with known text. A text is reduced
-to its distinct words and compressed with each dictionary; the language that
-leaves the fewest bytes shares the most letter sequences with the text.
+For every language, a dictionary is filled with known text. A text is cut into
+pieces, each reduced to its distinct words and compressed with each dictionary;
+the language that leaves the fewest bytes in all shares the most letter
+sequences with the text. A dictionary saves a limited number of bytes each time
+it is used, so with pieces of one size the saving grows with the text.
 """
 
 from __future__ import annotations
@@ -21,13 +23,23 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Keeps lower-case letters and bytes beyond ASCII; the rest becomes a space.
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
+PIECE_BYTES = 1 << 14
 
 
-def distinct_words(text: str | None) -> bytes:
-    """The text's words in lower case, each once; empty if it has no letter."""
+def distinct_words(text: str | None) -> Iterator[bytes]:
+    """The words in lower case of each piece of the text, each once a piece;
+    nothing if the text has no letter. Pieces end between words if they can."""
     if not text or not LETTER.search(text):
-        return b""
-    return b" " + b" ".join(dict.fromkeys(text.lower().encode().translate(LETTERS_ONLY).split())) + b" "
+        return
+    letters = text.lower().encode().translate(LETTERS_ONLY)
+    start = 0
+    while start < len(letters):
+        end = start + PIECE_BYTES
+        if end < len(letters):
+            end = letters.rfind(b" ", start, end) + 1 or end
+        if words := letters[start:end].split():
+            yield b" " + b" ".join(dict.fromkeys(words)) + b" "
+        start = end
 
 
 def fit_dictionaries(
@@ -79,10 +91,13 @@ class Compressors:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The best language and by which share of bytes it beats the next."""
-        data = distinct_words(text)
-        if not data or not self.by_language:
+        totals = [0] * len(self.by_language)
+        for piece in distinct_words(text):
+            for i, (_, compressor) in enumerate(self.by_language):
+                totals[i] += len(compressor.compress(piece))
+        if not any(totals):
             return UNKNOWN, 0.0
-        sizes = sorted((len(c.compress(data)), i) for i, (_, c) in enumerate(self.by_language))
+        sizes = sorted((size, i) for i, size in enumerate(totals))
         margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
         return self.by_language[sizes[0][1]][0], margin
 
