@@ -54,22 +54,25 @@ def fit_dictionaries(
 
     A language's dictionary holds at most ``dictionary_bytes``, in excerpts of
     ``excerpt_chars`` from texts drawn by hash, so the sample that reaches the
-    driver is bounded per language. Rows with a NULL text or language are left
-    out; without any labelled row there is no dictionary.
+    driver is bounded per language. Copies count as one excerpt. Rows with a
+    NULL text or language are left out; without any labelled row there is no
+    dictionary.
     """
     per_lang = 2 * dictionary_bytes // excerpt_chars
     known = labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, excerpt_chars).alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    counts = sorted(((r["count"], r["lang"]) for r in known.groupBy("lang").count().collect()), key=lambda c: (-c[0], c[1]))
-    if not counts:
-        return {}
-    share = F.create_map(*[F.lit(x) for n, k in counts for x in (k, min(1.0, 2.0 * per_lang / n))])
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30))
-    drawn = known.withColumn("draw", draw).filter(F.col("draw") < F.element_at(share, F.col("lang")) * (1 << 30))
+    known = known.withColumn("draw", draw)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("excerpts")).collect()
+    if not sizes:
+        return {}
+    sizes.sort(key=lambda r: (-r["rows"], r["lang"]))
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, 2.0 * per_lang / r["excerpts"]))])
+    drawn = known.filter(F.col("draw") < F.element_at(share, F.col("lang")) * (1 << 30)).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = drawn.withColumn("turn", turn).filter(F.col("turn") <= per_lang).orderBy("lang", "turn").collect()
-    found: dict[str, list[bytes]] = {lang: [] for _, lang in counts}
+    found: dict[str, list[bytes]] = {r["lang"]: [] for r in sizes}
     for row in rows:
         words = row["text"].lower().encode().translate(LETTERS_ONLY).split()
         found[row["lang"]].append(b" ".join(words))
