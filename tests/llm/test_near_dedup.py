@@ -64,6 +64,16 @@ def test_classes_equal_all_pairs(spark):
         assert {r["doc_id"]: r["class_id"] for r in rows} == roots(alike, sets)
 
 
+def test_repeated_passages_do_not_hide_duplicates(spark):
+    rng = random.Random(3)
+    docs = []
+    for i in range(20):
+        passage, rest = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + " " for n in (80, 160))
+        docs += [(2 * i, passage * 2 + rest), (2 * i + 1, passage * 300 + rest)]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_odd_rows(spark, odd_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert len(rows) == 7 and all(r["doc_id"] == r["class_id"] for r in rows)

@@ -126,8 +126,8 @@ def near_duplicates(
     Documents are in one class if a chain of pairs links them whose shingle
     sets have a Jaccard similarity of at least ``similarity``. A pair at 0.8
     becomes a candidate with probability 0.9993, one at 0.85 with 0.999998.
-    Weights in signatures are 1 plus the logarithm of a shingle's count, so
-    that repeated lines don't drown the rest. Texts that are NULL or have no
+    Every shingle has weight 1 in signatures, however often a text repeats it,
+    so registers agree as often as the compared sets are alike. Texts that are NULL or have no
     word are alone in their class. Rows without an id have no class. An empty
     table gives no rows.
     """
@@ -135,7 +135,7 @@ def near_duplicates(
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [shingles(t, shingle) for t in column(batch, "text")]
-            signatures = prob_minhash([s for s, _ in found], [1 + np.log(n) for _, n in found], bands * rows)
+            signatures = prob_minhash([s for s, _ in found], [np.ones(len(s)) for s, _ in found], bands * rows)
             codes = list(band_hashes(signatures, bands).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(codes, pa.list_(pa.int64()))], ["doc_id", "text_key", "bands"]
