@@ -31,6 +31,18 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left(spark):
         assert {r["doc_id"]: {x["item_id"] for x in r["leaks"]} for r in rows if r["leaks"]} == {d: {i} for d, i in expected.items()}
 
 
+def test_long_items_are_searched_to_their_last_word(spark):
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (97, 120, 144, 250)}
+    quotes = [(n, " ".join(["other"] * 200 + words[int(n * 0.46) :] + ["other"] * 200)) for n, words in items.items()]
+    # More than half of the item, but not its end.
+    quotes += [(-n, " ".join(items[n][int(n * 0.25) : int(n * 0.78)])) for n in (97, 120)]
+    # Many other documents, so that a quote hardly makes its words less rare.
+    docs = spark.createDataFrame(quotes + [(1000 + i, "other") for i in range(3000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    rows = decontamination.with_leaks(docs, benchmark).filter("doc_id < 1000").collect()
+    assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in rows} == {n: [n] if n > 0 else [] for n, _ in quotes}
+
+
 def test_empty_inputs(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, "some benchmark question and its answer")], "item_id long, text string")
     assert decontamination.with_leaks(odd_docs, benchmark.limit(0)).filter("size(leaks) = 0").count() == 7

@@ -29,8 +29,12 @@ ITEM_TERMS = 10
 
 
 class Item(NamedTuple):
+    """A piece of a benchmark item, at most a passage long."""
+
     item_id: object
     words: list[bytes]
+    whole: list[bytes]  # the item's words
+    at: int  # where the piece starts among them
 
 
 class Space(NamedTuple):
@@ -46,6 +50,12 @@ class Space(NamedTuple):
     least_cosine: float
 
 
+def pieces_of(item_id: object, words: list[bytes]) -> list[Item]:
+    """Pieces that hold every word of an item; the last ends with its last word."""
+    starts = [*range(0, len(words) - PASSAGE, PASSAGE), max(0, len(words) - PASSAGE)]
+    return [Item(item_id, words[i : i + PASSAGE], words, i) for i in starts]
+
+
 class Passages(NamedTuple):
     """Sparse TF-IDF rows: sorted entries (row, column, weight), and each row's
     place in its text."""
@@ -133,10 +143,10 @@ def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: floa
 
     Items count heavily among the passages, so that the latent space holds
     every item, also one that no document has."""
-    vocabulary = {w for item in items for w in item.words}
+    vocabulary = {w for item in items for w in item.whole}
     n_docs, counts = document_frequencies(docs, vocabulary)
     rarity = {w: float(np.log((n_docs + 1) / (counts.get(w, 0) + 1)) + 0.01) for w in vocabulary}
-    rare = {w for w in vocabulary if counts.get(w, 0) <= most_common * n_docs}
+    rare = {w for item in items for w in item.words if counts.get(w, 0) <= most_common * n_docs}
     for item in items:
         rare.update(sorted(set(item.words), key=lambda w: (-rarity[w], w))[:ITEM_TERMS])
     rare = sorted(rare)
@@ -202,11 +212,15 @@ def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_sh
         for i, number in zip(*np.nonzero(cosine >= space.least_cosine)):
             text, start = p.owner[at[i]], int(p.start[at[i]])
             item = space.items[number]
-            around = texts[text][max(0, start - STRIDE) : start + PASSAGE + STRIDE]
-            share = common_share(item.words, around, space.rarity, least_share)
+            # Room for the whole item, with half as many words again.
+            before, after = item.at * 3 // 2, (len(item.whole) - item.at - len(item.words)) * 3 // 2
+            around = texts[text][max(0, start - before - STRIDE) : start + PASSAGE + after + STRIDE]
+            share = common_share(item.whole, around, space.rarity, least_share)
+            if len(item.words) < len(item.whole):
+                share = max(share, common_share(item.words, around, space.rarity, least_share))
             if share < least_share or share <= found[text].get(item.item_id, {"share": 0})["share"]:
                 continue
-            answer = common_share(item.words[-max(3, len(item.words) // 5) :], around, space.rarity)
+            answer = common_share(item.whole[-max(3, len(item.whole) // 5) :], around, space.rarity)
             if share >= sure_share or answer >= least_share:
                 found[text][item.item_id] = {
                     "item_id": item.item_id, "word": start, "cosine": float(cosine[i, number]), "share": share, "answer": answer
@@ -233,7 +247,7 @@ def with_leaks(
     An item counts if its words make up a common subsequence with the text of
     at least ``sure_share`` of the item's weight, or of ``least_share`` when its
     last fifth reaches ``least_share`` too. Items longer than a passage are
-    searched in pieces. Items are taken in blocks of ``block_items``, each with
+    searched in pieces, and a piece's share counts like the item's. Items are taken in blocks of ``block_items``, each with
     a latent space of its own, so what executors hold is bounded however long
     the benchmark is. Items without a word and NULL texts match nothing. A
     column of ``docs`` already named ``leaks`` is replaced.
@@ -244,10 +258,10 @@ def with_leaks(
     result = docs.select(*kept).withColumn("leaks", F.array().cast(leak))
     texts = docs.select(F.col(text).alias("text"))
     pieces = (
-        Item(row[0], words[i : i + PASSAGE])
+        piece
         for row in benchmark.select(item_id, item_text).toLocalIterator()
         if (words := plain_words(row[1]))
-        for i in range(0, max(1, len(words) - STRIDE), PASSAGE)
+        for piece in pieces_of(row[0], words)
     )
     while block := list(islice(pieces, block_items)):
         space = fit_space(texts, block, latent, most_common, least_cosine)
