@@ -43,6 +43,18 @@ def test_long_items_are_searched_to_their_last_word(spark):
     assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in rows} == {n: [n] if n > 0 else [] for n, _ in quotes}
 
 
+def test_items_that_many_documents_hold_are_found_among_rare_words(spark):
+    rng = random.Random(4)
+    items = [[f"i{n}w{k}" for k in range(20)] for n in range(40)]
+    rare = [w for item in items[1:] for w in item]
+    docs = [(i, " ".join(rng.sample(rare, 30) + items[0] + rng.sample(rare, 30) if i % 3 == 0 else ["other"] * 50)) for i in range(600)]
+    docs += [(i, "other") for i in range(600, 20_000)] + [(i, " ".join(items[0])) for i in range(20_000, 30_000)]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.with_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    rows = found.filter("doc_id < 600 and exists(leaks, x -> x.item_id = 0)").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(0, 600, 3))
+
+
 def test_empty_inputs(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, "some benchmark question and its answer")], "item_id long, text string")
     assert decontamination.with_leaks(odd_docs, benchmark.limit(0)).filter("size(leaks) = 0").count() == 7

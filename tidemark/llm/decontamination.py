@@ -3,7 +3,8 @@
 Documents are read in overlapping passages. Passages and benchmark items become
 TF-IDF vectors over the items' own rarer words, and a randomised singular value
 decomposition of all passages gives a latent space in which they are compared
-by cosine. Candidates are then checked word by word: the longest common
+by cosine, and by how much of the item's vector the passage covers, which other
+words in the passage can't lower. Candidates are then checked word by word: the longest common
 subsequence, weighted by word rarity, tells copies and paraphrases from texts
 on the same subject, and the item's closing words, where its answer stands,
 have to be there as well unless nearly all of the item is.
@@ -45,9 +46,11 @@ class Space(NamedTuple):
     idf: np.ndarray
     rarity: dict[bytes, float]  # of all the items' words
     basis: np.ndarray  # words x latent dimensions
-    latent_items: np.ndarray
+    latent_items: np.ndarray  # of length 1
+    lengths: np.ndarray  # of the items before that
     least_terms: int
     least_cosine: float
+    least_cover: float
 
 
 def pieces_of(item_id: object, words: list[bytes]) -> list[Item]:
@@ -135,7 +138,7 @@ def common_share(item: list[bytes], text: list[bytes], rarity: dict[bytes, float
     return float(best[-1] / whole)
 
 
-def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: float, least_cosine: float, seed: int = 3) -> Space:
+def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: float, least_cosine: float, least_cover: float, seed: int = 3) -> Space:
     """Counts the items' words over all documents, then sketches all passages.
 
     Vectors are over the words that at most the share ``most_common`` of the
@@ -189,12 +192,13 @@ def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: floa
     latent_items = np.zeros((len(items), basis.shape[1]), np.float32)
     found, sums = _sums(basis[cols] * idf[cols][:, None], rows)
     latent_items[found] = sums
-    latent_items /= np.maximum(np.linalg.norm(latent_items, axis=1, keepdims=True), 1e-9)
+    lengths = np.maximum(np.linalg.norm(latent_items, axis=1), 1e-9)
+    latent_items /= lengths[:, None]
     least_terms = PASSAGE
     for number in found:
         weight = np.sort(idf[cols[rows == number]].astype(float) ** 2)[::-1]
-        least_terms = min(least_terms, 1 + int(np.searchsorted(np.cumsum(weight), least_cosine**2 * weight.sum())))
-    return Space(items, columns, idf, rarity, basis, latent_items, least_terms, least_cosine)
+        least_terms = min(least_terms, 1 + int(np.searchsorted(np.cumsum(weight), min(least_cosine**2, least_cover) * weight.sum())))
+    return Space(items, columns, idf, rarity, basis, latent_items, lengths, least_terms, least_cosine, least_cover)
 
 
 def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_share: float) -> list[list[dict]]:
@@ -202,14 +206,15 @@ def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_sh
     found: list[dict] = [{} for _ in texts]
     p = passages_of(texts, space.columns, space.idf)
     rows, first, terms = np.unique(p.rows, return_index=True, return_counts=True)
-    # With fewer rare words, no item can reach the least cosine.
+    # Fewer rare words can't reach any item's least cosine or, counted once, cover.
     enough = np.repeat(terms >= space.least_terms, terms)
     rows, cols, weights = p.rows[enough], p.columns[enough], p.weights[enough]
     if len(rows):
         at, latent = _sums(space.basis[cols] * weights[:, None], rows)
         _, squares = _sums(weights**2, rows)
-        cosine = latent @ space.latent_items.T / np.sqrt(squares)[:, None]
-        for i, number in zip(*np.nonzero(cosine >= space.least_cosine)):
+        along = latent @ space.latent_items.T
+        cosine = along / np.sqrt(squares)[:, None]
+        for i, number in zip(*np.nonzero((cosine >= space.least_cosine) | (along >= space.least_cover * space.lengths))):
             text, start = p.owner[at[i]], int(p.start[at[i]])
             item = space.items[number]
             # Room for the whole item, with half as many words again.
@@ -234,6 +239,7 @@ def with_leaks(
     least_share: float = 0.5,
     sure_share: float = 0.7,
     least_cosine: float = 0.25,
+    least_cover: float = 0.25,
     most_common: float = 0.005,
     latent: int = 256,
     block_items: int = 200,
@@ -264,7 +270,7 @@ def with_leaks(
         for piece in pieces_of(row[0], words)
     )
     while block := list(islice(pieces, block_items)):
-        space = fit_space(texts, block, latent, most_common, least_cosine)
+        space = fit_space(texts, block, latent, most_common, least_cosine, least_cover)
         result = _add_leaks(result, docs.sparkSession.sparkContext.broadcast(space), text, least_share, sure_share)
     return result
 
