@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    fill_in_middle,
+    hard_negatives,
     language_id,
     license_scan,
     mixing,
     near_dedup,
+    ngram_model,
     secret_scan,
     substring_dedup,
     token_counts,
@@ -112,3 +115,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: digests of the text to
+    train on and of the document restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = (F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model of six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngram_model.fit_pair_model(docs.filter(~held_out))
+    found = ngram_model.score_texts(docs, model)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. Every seventh row gets the
+    next label, so that near vectors of different labels occur."""
+    vectors = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterato
             yield batch.slice(start, rows)
 
 
+def sized_batches(batches: Iterable[pa.RecordBatch], name: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cuts Arrow batches into runs of rows whose texts take about ``size`` bytes
+    together, or one row if a single text is longer. Empty batches are left out."""
+    for batch in batches:
+        if batch.num_rows:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+                yield batch.slice(start, stop - start)
+                start = stop
+
+
 def column(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(name).to_pylist()
 
