@@ -78,3 +78,24 @@ def test_odd_rows(spark, odd_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert len(rows) == 7 and all(r["doc_id"] == r["class_id"] for r in rows)
     assert near_dedup.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_large_clusters_cost_work_in_line_with_their_size(spark):
+    # Ten blocks of one class, and three members outside it.
+    rows = [(1, i, 10, i % 10, 1) for i in range(1000)] + [(1, i, 10, i % 10, i) for i in (2000, 2001, 2002)] + [(5, i, 10, i % 10, 5) for i in range(3000, 4000)]
+    members = spark.createDataFrame(rows, "root long, node long, blocks int, own int, class long")
+    left = near_dedup._outsiders(members, 4000).collect()
+    assert sum(len(r["partners"]) for r in left) == 1000 * 1 + 3 * 10
+    assert {r["root"] for r in left} == {1}
+
+
+def test_near_copies_beyond_one_block_are_one_class(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    copies = [(i, " ".join(edited(base, rng, 0.01))) for i in range(300)]
+    far = [(i, " ".join(edited(base, rng, 0.06))) for i in range(300, 330)]
+    frame = spark.createDataFrame(copies + far, "doc_id long, text string")
+    sets = {i: set(near_dedup.shingles(t)[0].tolist()) for i, t in copies + far}
+    alike = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(frame, block_bytes=100_000).collect()}
+    assert found == roots(alike, sets)

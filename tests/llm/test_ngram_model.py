@@ -87,10 +87,10 @@ def test_held_out_texts_are_likelier_than_by_single_words(spark, data_dir):
 
 def test_word_hashes_follow_the_words_alone(monkeypatch):
     monkeypatch.setattr(text_hashes, "SEGMENT", 8)
-    text_hashes._tables.cache_clear()
+    text_hashes._powers.cache_clear()
     texts = ["Ab  c", "", None, "  ", "ab c\nAB", "é x", "x" * 50 + " ab", "ab"]
     hashes, lengths = text_hashes.text_word_hashes(pa.array(texts))
-    text_hashes._tables.cache_clear()
+    text_hashes._powers.cache_clear()
     words = [w.lower() for t in texts for w in (t or "").split()]
     assert lengths.tolist() == [len((t or "").split()) for t in texts]
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))

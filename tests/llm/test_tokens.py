@@ -2,12 +2,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import token_counts, token_records
-from tidemark.llm.pieces import PieceTable, tokenizer_file
+from tidemark.llm import piece_encoder, token_counts, token_records
+from tidemark.llm.pieces import tokenizer_file
 
 TEXTS = [
     "a\xa0  b <|endoftext|> x\n\n y  \t z\x1c!\x1c a",
@@ -17,32 +18,23 @@ TEXTS = [
 
 
 def texts():
-    letters = "ab.'sé \n\t.,1　漢́"
+    letters = ["a", "B", ".", "'", "s", "é", " ", "\n", "\t", ",", "1", "　", "\xa0", "漢", "\u0301", "|", ">", "<|endoftext|>", "😀"]
     rng = random.Random(3)
     return TEXTS + ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(400)]
 
 
-def test_counts_equal_the_tokenizer_however_texts_are_cut():
-    path = tokenizer_file("byte_bpe_50k.json")
-    transducer, tokenizer = token_counts.CountTransducer(path), Tokenizer.from_file(path)
-    for text in texts():
-        expected = len(tokenizer.encode(text, add_special_tokens=False).ids)
-        assert transducer.count(text) == expected, text
-        for chunk in (1, 2, 7):
-            assert token_counts.chunked_count(transducer, text, chunk) == expected, (text, chunk)
-
-
-def test_scan_composes_every_prefix():
-    parts = list("abcdefghijk")
-    assert token_counts.scan(parts, lambda a, b: a + b) == ["abcdefghijk"[: i + 1] for i in range(11)]
-
-
-def test_piece_table_stays_bounded():
-    table = PieceTable(tokenizer_file("byte_bpe_50k.json"), len, limit=50)
-    for start in range(0, 400, 20):
-        words = {f" word{i}" for i in range(start, start + 20)}
-        table.learn(words)
-        assert words <= table.keys() and len(table) <= 90
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_tokenizer(vocabulary, monkeypatch):
+    encoder = piece_encoder.PieceEncoder(tokenizer_file(vocabulary), limit=300)
+    expected = [e.ids for e in Tokenizer.from_file(tokenizer_file(vocabulary)).encode_batch(texts(), add_special_tokens=False)]
+    for segment in (1, 50, 1 << 22):
+        monkeypatch.setattr(piece_encoder, "SEGMENT", segment)
+        ids, counts = encoder.encode(pa.array(texts()))
+        found = np.split(ids, np.cumsum(counts)[:-1])
+        for text, own, wanted in zip(texts(), found, expected):
+            assert own.tolist() == wanted, text
+        if segment < 100:
+            assert len(encoder.ids) < 600  # the table starts anew
 
 
 def test_count_tokens_of_odd_rows(spark, odd_docs):

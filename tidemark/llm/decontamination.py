@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frequencies import document_frequencies, plain_words
-from tidemark.llm.stages import column, small_batches
+from tidemark.llm.stages import column, map_texts, small_batches
 
 PASSAGE = 96
 STRIDE = PASSAGE // 2
@@ -283,4 +283,4 @@ def _add_leaks(docs: DataFrame, space, text: str, least_share: float, sure_share
             at = batch.schema.get_field_index("leaks")
             yield batch.set_column(at, batch.schema.field(at), pa.array(both, batch.schema.field(at).type))
 
-    return docs.mapInArrow(search, docs.schema)
+    return map_texts(docs, search, docs.schema)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.stages import column, id_type, sized_batches
+from tidemark.llm.stages import column, id_type, map_texts, sized_batches
 
 CONTAINER = 1 << 16
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -142,8 +142,8 @@ def fill_in_middle(
         .otherwise("psm")
     )
     chosen = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), form.alias("form"), draw(1).alias("h1"), draw(2).alias("h2"))
-    found = chosen.mapInArrow(
-        rearrange, f"doc_id {id_type(docs, doc_id)}, form string, n long, prefix_chars long, middle_chars long, output string"
+    found = map_texts(
+        chosen, rearrange, f"doc_id {id_type(docs, doc_id)}, form string, n long, prefix_chars long, middle_chars long, output string"
     )
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output")
 

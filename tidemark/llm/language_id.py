@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.stages import column, small_batches
+from tidemark.llm.stages import column, map_texts, small_batches
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -118,10 +118,10 @@ def identify_languages(
     ``accepted`` is false, though the best guess stays. Texts that are NULL or
     have no letter are ``und``, with score 0, and rejected. Equal sizes go to
     the language that has more labelled rows. Columns of ``docs`` with one of
-    the three new names are replaced. Whole texts are read, without a shuffle.
+    the three new names, in either case, are replaced. Whole texts are read, without a shuffle.
     """
     new = {"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}
-    kept = [c for c in docs.columns if c not in new]
+    kept = [c for c in docs.columns if c.lower() not in new]
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = Compressors(dictionaries)
@@ -132,4 +132,4 @@ def identify_languages(
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new])
 
     schema = docs.select(*[F.col(f"`{c}`") for c in kept]).schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
-    return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(classify, schema)
+    return map_texts(docs.select(*[F.col(f"`{c}`") for c in kept]), classify, schema)

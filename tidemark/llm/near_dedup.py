@@ -10,8 +10,11 @@ the work grows with its shingles, not with shingles times registers.
 Registers are joined into bands. Documents that share a band are candidates and
 form clusters; within a cluster, shingle sets are compared exactly. A document
 only has to be compared until it is linked, so groups of copies cost about one
-comparison each. Large clusters are cut into blocks, and each pair of blocks is
-a task of its own.
+comparison each. Large clusters are cut into blocks. Documents first meet those
+of their own block, then the blocks' largest classes meet through one document
+each. Only documents outside the cluster's largest class still have to be
+compared with all blocks, so a large group of near copies costs work in line
+with its size, and no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graphs import connected_components
-from tidemark.llm.stages import broadcast_if_small, column, small_batches, written
+from tidemark.llm.stages import broadcast_if_small, column, map_texts, sized_batches, small_batches, written
 from tidemark.llm.words import mixed, split_words, window_hashes, word_hashes
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -118,6 +121,7 @@ def near_duplicates(
     bands: int = 64,
     rows: int = 10,
     block_docs: int = 4000,
+    block_bytes: int = 8 << 20,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -133,16 +137,17 @@ def near_duplicates(
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(sized_batches(batches)):
             found = [shingles(t, shingle) for t in column(batch, "text")]
             signatures = prob_minhash([s for s, _ in found], [np.ones(len(s)) for s, _ in found], bands * rows)
             codes = list(band_hashes(signatures, bands).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(codes, pa.list_(pa.int64()))], ["doc_id", "text_key", "bands"]
+                [batch.column("doc_id"), batch.column("text_key"), batch.column("bytes"), pa.array(codes, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "bytes", "bands"],
             )
 
     def take_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches):
             sets = [shingles(t, shingle)[0].tobytes() for t in column(batch, "text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())], [*batch.schema.names[:-1], "shingles"])
 
@@ -162,13 +167,14 @@ def near_duplicates(
     keyed = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.sha2(text, 256)).alias("text_key"),
+        F.octet_length(text).cast("long").alias("bytes"),
         F.col(text).alias("text"),
     )
     comparable = keyed.filter("doc_id is not null and text_key is not null")
     texts = written(
-        comparable.mapInArrow(sign, "doc_id long, text_key string, bands array<long>")
+        map_texts(comparable, sign, "doc_id long, text_key string, bytes long, bands array<long>")
         .groupBy("text_key")
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("node"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands")),
         "near-dedup-signatures",
     )
     banded = texts.select("node", F.explode("bands").alias("band"))
@@ -176,24 +182,37 @@ def near_duplicates(
     hubs = broadcast_if_small(written(hubs.select("shared", "hub"), "near-dedup-bands"))
     candidates = banded.join(hubs, F.col("band") == F.col("shared")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(written(candidates.filter("a <> b").distinct(), "near-dedup-candidates"))
-    blocks = clusters.groupBy(F.col("root").alias("r")).agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))
+    clusters = clusters.join(texts.select("node", "bytes"), "node")
+    blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / block_docs, F.sum("bytes") / block_bytes)).cast("int").alias("blocks"))
+    places = written(
+        clusters.join(blocks, "root").select("root", "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")),
+        "near-dedup-clusters",
     )
-    places = clusters.join(blocks, F.col("root") == F.col("r")).withColumn("own", own).select("root", "node", "own", others.alias("others"))
-    members = (
-        comparable.select("doc_id", "text")
-        .join(broadcast_if_small(written(places, "near-dedup-clusters")), F.col("node") == F.col("doc_id"))
-        .select("root", "node", "own", "others", "text")
-        .mapInArrow(take_sets, "root long, node long, own int, others array<int>, shingles binary")
-        .select("root", "node", "own", F.explode("others").alias("other"), "shingles")
-        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
-    )
-    links = members.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "node").mapInArrow(
-        compare, "a long, b long, similarity double"
-    )
-    classes = connected_components(written(links, "near-dedup-links"))
+
+    def compared(members: DataFrame, others: Column) -> DataFrame:
+        """Links between members of a cluster whose blocks meet: each member's
+        ``own`` block meets those in ``others``."""
+        chosen = members.select("root", "node", "own", others.alias("others"))
+        sets = map_texts(
+            comparable.select("doc_id", "text")
+            .join(broadcast_if_small(chosen), F.col("node") == F.col("doc_id"))
+            .select("root", "node", "own", "others", "text"),
+            take_sets,
+            "root long, node long, own int, others array<int>, shingles binary",
+        ).select("root", "node", "own", F.explode("others").alias("other"), "shingles")
+        groups = sets.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
+        return written(
+            groups.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "node").mapInArrow(compare, "a long, b long, similarity double"),
+            "near-dedup-links",
+        )
+
+    links = compared(places, F.array("own"))
+    large = places.filter("blocks > 1")
+    if not large.isEmpty():
+        main = _with_class(large, links).groupBy("root", "own", "class").count().groupBy("root", "own").agg(F.max_by("class", "count").alias("node"))
+        links = links.union(compared(written(main.withColumn("own", F.lit(0)), "near-dedup-leaders"), F.array("own")))
+        links = links.union(compared(written(_outsiders(_with_class(large, links), block_docs), "near-dedup-outsiders"), F.col("partners")))
+    classes = connected_components(links)
     classed = texts.join(classes.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left").select(
         F.col("text_key").alias("k"), F.coalesce("root", "node").alias("class")
     )
@@ -213,6 +232,28 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **s
     return chosen.select("row.*").unionByName(docs.filter(F.col(doc_id).isNull()))
 
 
+def _with_class(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds the smallest node that links lead to from each member."""
+    classes = connected_components(links).select(F.col("node").alias("n"), F.col("root").alias("class"))
+    return members.join(classes, F.col("node") == F.col("n"), "left").select(*members.columns, F.coalesce("class", "node").alias("class"))
+
+
+def _outsiders(members: DataFrame, block_docs: int) -> DataFrame:
+    """The comparisons that are left in clusters of more than one class. Members
+    outside the largest class form blocks of their own, which meet all others."""
+    largest = members.groupBy("root", "class").count().groupBy("root").agg(F.max_by("class", "count").alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
+    apart = F.ceil((F.col("all") - F.col("most")) / block_docs).cast("int")
+    split = members.join(largest.filter("most < all").withColumn("apart", apart), "root")
+    outside = F.col("blocks") + F.pmod(F.xxhash64("node", F.lit(1)), F.col("apart")).cast("int")
+    first = F.when(F.col("class") == F.col("main"), F.col("blocks")).otherwise(0)
+    return split.select(
+        "root",
+        "node",
+        F.when(F.col("class") == F.col("main"), F.col("own")).otherwise(outside).alias("own"),
+        F.sequence(first, F.col("blocks") + F.col("apart") - 1).alias("all"),
+    ).select("root", "node", "own", F.array_remove("all", F.col("own")).alias("partners"))
+
+
 def _links(found: list[tuple]) -> pa.RecordBatch:
     a, b, alike = zip(*found) if found else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(alike, pa.float64())], ["a", "b", "similarity"])

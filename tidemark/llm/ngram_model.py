@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import ArrayFile, open_array, save_array
-from tidemark.llm.stages import column, id_type, sized_batches, written
+from tidemark.llm.stages import column, id_type, map_texts, sized_batches, written
 from tidemark.llm.text_hashes import text_word_hashes
 from tidemark.sources.tables import new_workspace
 
@@ -116,7 +116,7 @@ def score_texts(docs: DataFrame, model: PairModel, doc_id: str = "doc_id", text:
             )
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(score, f"doc_id {id_type(docs, doc_id)}, n_tokens long, n_known long, base_score double, score double")
+    return map_texts(chosen, score, f"doc_id {id_type(docs, doc_id)}, n_tokens long, n_known long, base_score double, score double")
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,57 +1,8 @@
-"""Pieces of text that a byte-pair tokenizer handles independently.
-
-A token never spans the place where white space follows another character, so
-a text can be cut there, and every piece (white space, then a word) has the
-same tokens wherever it stands. Words repeat, so most pieces are looked up.
-"""
+"""Where vocabulary files lie."""
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable
-from typing import Any
-
-from tokenizers import Tokenizer
-
-#: Unicode's White_Space characters.
-SPACE = r"\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-
-
-class PieceTable(dict):
-    """What ``value`` makes of each piece's token ids, computed once per piece.
-    Values of token lists in a row must add up to the value of the whole.
-
-    At ``limit`` pieces the later half is dropped: frequent pieces come early.
-    That bounds the table's memory and changes no result.
-    """
-
-    def __init__(self, path: str, value: Callable[[list[int]], Any], limit: int = 400_000):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.value = value
-        self.limit = limit
-
-    def learn(self, pieces: set[str]) -> None:
-        """Makes sure that the table holds all the given pieces.
-
-        A full stop or comma after a letter is always a token of its own, so a
-        word is encoded once, whether or not one follows it."""
-        new = [p for p in pieces if p not in self]
-        if len(self) + len(new) > self.limit:
-            for _ in range(len(self) // 2):
-                self.popitem()
-            new = [p for p in pieces if p not in self]
-        ended = [p for p in new if p[-1] in ".," and p[-2:-1].isascii() and p[-2:-1].isalpha()]
-        plain = set(new).difference(ended)
-        plain.update(s for p in ended for s in (p[:-1], p[-1]) if s not in self)
-        plain = list(plain)
-        for piece, encoding in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self[piece] = self.value(encoding.ids)
-        for piece in ended:
-            self[piece] = self[piece[:-1]] + self[piece[-1]]
 
 
 def tokenizer_file(name: str) -> str:

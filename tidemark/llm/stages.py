@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import join, new_workspace
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to the shared folder and reads it back.
@@ -32,6 +34,18 @@ def broadcast_if_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts.
+
+    Batches are limited by bytes for the rest of the session, unless the session
+    sets a limit of its own: 10,000 rows, Spark's usual limit, can be a gigabyte.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, str(8 << 20))
+    return texts.mapInArrow(function, schema)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches into short ones, which bounds the Python objects alive at once."""
     for batch in batches:

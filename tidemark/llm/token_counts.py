@@ -1,96 +1,19 @@
-"""Token counts of whole texts from a transducer compiled out of a tokenizer.
+"""Token counts of whole texts.
 
-The transducer reads pieces of text (see ``pieces``) and its transitions carry
-the number of tokens that each piece emits. They are compiled from the
-tokenizer when a piece is first read. Between two pieces the transducer is
-always in the same state, so what a chunk of text does to any state it may
-start in is described exactly by three things: the text up to its first piece
-boundary, the count between its first and last boundary, and the text after
-the last one. Such maps compose associatively: the chunks of a long text are
-summed up independently and joined by a scan over pairs.
+Texts are cut where no token can continue, every different part is encoded once
+per worker, and a text's count is the sum over its parts (see ``piece_encoder``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.pieces import PIECE, PieceTable
-from tidemark.llm.stages import column, id_type, small_batches
-
-CHUNK = 1 << 18
-
-
-class StateMap(NamedTuple):
-    """A chunk's effect on the state before it. ``tail`` is None if the chunk
-    has no piece boundary; it then only lengthens the open piece by ``head``."""
-
-    head: str
-    tokens: int
-    tail: str | None
-
-
-@cache
-def transducer_of(tokenizer_path: str) -> CountTransducer:
-    """One transducer per Python process, so that later tasks find it compiled."""
-    return CountTransducer(tokenizer_path)
-
-
-class CountTransducer:
-    def __init__(self, tokenizer_path: str):
-        self.emits = PieceTable(tokenizer_path, len)
-
-    def count(self, text: str) -> int:
-        pieces = PIECE.findall(text)
-        self.emits.learn(set(pieces))
-        return sum(map(self.emits.__getitem__, pieces))
-
-    def read(self, chunk: str) -> StateMap:
-        pieces = PIECE.findall(chunk)
-        if len(pieces) < 2:
-            return StateMap(chunk, 0, None)
-        self.emits.learn(set(pieces))
-        return StateMap(pieces[0], sum(map(self.emits.__getitem__, pieces[1:-1])), pieces[-1])
-
-    def compose(self, left: StateMap, right: StateMap) -> StateMap:
-        if left.tail is None:
-            joined = self.read(left.head + right.head)
-            if right.tail is None:
-                return joined
-            if joined.tail is None:
-                return StateMap(joined.head, right.tokens, right.tail)
-            return StateMap(joined.head, joined.tokens + self.count(joined.tail) + right.tokens, right.tail)
-        if right.tail is None:
-            joined = self.read(left.tail + right.head)
-            if joined.tail is None:
-                return StateMap(left.head, left.tokens, joined.head)
-            return StateMap(left.head, left.tokens + self.count(joined.head) + joined.tokens, joined.tail)
-        return StateMap(left.head, left.tokens + self.count(left.tail + right.head) + right.tokens, right.tail)
-
-    def finish(self, whole: StateMap) -> int:
-        return self.count(whole.head) + whole.tokens + self.count(whole.tail or "")
-
-
-def scan(maps: list, compose: Callable) -> list:
-    """All prefix compositions of ``maps`` in a logarithmic number of sweeps;
-    within a sweep, no step waits for another."""
-    step = 1
-    while step < len(maps):
-        maps = maps[:step] + [compose(maps[i - step], maps[i]) for i in range(step, len(maps))]
-        step *= 2
-    return maps
-
-
-def chunked_count(transducer: CountTransducer, text: str, chunk: int = CHUNK) -> int:
-    """The count of a text that is read in chunks cut anywhere."""
-    maps = [transducer.read(text[i : i + chunk]) for i in range(0, len(text), chunk)]
-    return transducer.finish(scan(maps, transducer.compose)[-1]) if maps else 0
+from tidemark.llm.piece_encoder import encoder_of
+from tidemark.llm.stages import id_type, map_texts, sized_batches
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,23 +25,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     """
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = transducer_of(tokenizer_path)
-        emits = transducer.emits
-        for batch in small_batches(batches):
-            short = [PIECE.findall(t) if t and len(t) <= CHUNK else [] for t in column(batch, "text")]
-            emits.learn(set(chain.from_iterable(short)))
-            tokens = [sum(map(emits.__getitem__, pieces)) for pieces in short]
-            for i, length in enumerate(batch.column("n_chars").to_pylist()):
-                if length > CHUNK:
-                    tokens[i] = chunked_count(transducer, batch.column("text")[i].as_py())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
-            )
+        encoder = encoder_of(tokenizer_path)
+        for batch in sized_batches(batches):
+            _, tokens = encoder.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens)], ["doc_id", "n_bytes", "n_tokens"])
 
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(
-        F.col(doc_id).alias("doc_id"),
-        whole.alias("text"),
-        F.length(whole).alias("n_chars"),
-        F.octet_length(whole).cast("long").alias("n_bytes"),
-    ).mapInArrow(counts, f"doc_id {id_type(docs, doc_id)}, n_bytes long, n_tokens long")
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), F.octet_length(whole).cast("long").alias("n_bytes"))
+    return map_texts(chosen, counts, f"doc_id {id_type(docs, doc_id)}, n_bytes long, n_tokens long")

@@ -20,19 +20,17 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.pieces import PIECE, PieceTable
-from tidemark.llm.stages import column, id_type, small_batches
+from tidemark.llm.arrays import file_store
+from tidemark.llm.piece_encoder import encoder_of
+from tidemark.llm.stages import column, id_type, map_texts, sized_batches, small_batches
 from tidemark.sources.tables import join
 
 HEADER_BYTES = 12
@@ -64,12 +62,6 @@ def read_frame(stream) -> bytes:
     return data
 
 
-@cache
-def piece_bytes(tokenizer_path: str, kind: str) -> PieceTable:
-    """Pieces' ids as stored; one table per Python process, kept between tasks."""
-    return PieceTable(tokenizer_path, lambda ids: struct.pack(f"<{len(ids)}{'H' if kind == '<u2' else 'I'}", *ids))
-
-
 def write_records(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -91,29 +83,28 @@ def write_records(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.bin"
-        pieces = piece_bytes(tokenizer_path, kind)
+        encoder = encoder_of(tokenizer_path)
         end = np.array([end_id], kind).tobytes()
-        store, root = fs.FileSystem.from_uri(files)
+        store, root = file_store(files)
         store.create_dir(root, recursive=True)
         offset = before = 0
         with store.open_output_stream(f"{root}/{name}") as out:
-            for batch in small_batches(batches):
-                texts = [PIECE.findall(t) for t in column(batch, "text")]
-                pieces.learn(set(chain.from_iterable(texts)))
-                rows = []
-                for words in texts:
-                    record = frame(b"".join(map(pieces.__getitem__, words)) + end)
-                    count = (len(record) - FRAME_BYTES) // width
-                    rows.append((part, name, offset, before, count, width))
+            for batch in sized_batches(batches):
+                ids, counts = encoder.encode(batch.column("text"))
+                ids, rows, first = ids.astype(kind), [], 0
+                for count in counts.tolist():
+                    record = frame(ids[first : first + count].tobytes() + end)
+                    first += count
+                    rows.append((part, name, offset, before, count + 1, width))
                     out.write(record)
                     offset += len(record)
-                    before += count
+                    before += count + 1
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), INDEX.values())]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *INDEX])
 
     ordered = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = ordered.mapInArrow(encode, f"doc_id {key}, part int, file string, offset long, before long, n_tokens long, width int")
+    index = map_texts(ordered, encode, f"doc_id {key}, part int, file string, offset long, before long, n_tokens long, width int")
     index.write.parquet(join(folder, "index"))
     return docs.sparkSession.read.schema(index.schema).parquet(join(folder, "index"))
 
@@ -129,7 +120,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     files = join(folder, "records")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(files)
+        store, root = file_store(files)
         name, stream = None, None
         for batch in small_batches(batches):
             data = []
