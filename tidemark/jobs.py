@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import activity, anomalies, clean, feed_review, health, kpis, market, parse, prepare, quality, reports
-from tidemark.plans import dated_tables
+from tidemark.plans import dated_tables, updates
 from tidemark.plans.refresh import refresh_gold as run_refresh
 from tidemark.plans.refresh import refresh_tables
 from tidemark.schemas import ANOMALY_TABLE, CLEAN_TABLE, HEALTH_TABLE, KPI_COLUMNS, KPI_TABLE, SILVER_COLUMNS, TICK_FIELDS
@@ -453,18 +453,15 @@ def merge_silver_increment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_kpis_increment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores the clean and KPI tables, merges the landed files into the clean
-    table and upserts only the KPI windows the merge touched."""
+    """Stores the derived tables as of the raw table's clock, then brings them up
+    to date from the landed files: only the KPI windows that these touch change."""
     t0, now = _increment_clock(spark, source_dir)
     root, namespace = _merge_namespace(spark, "merge-kpis")
-    clean_name, kpi_name = qualified(namespace, CLEAN_TABLE), qualified(namespace, KPI_TABLE)
-    dated_tables.create_dated_table(clean.clean_ticks(raw_ticks(spark, source_dir), t0), clean_name, "event_time", join(root, "clean"))
-    stored = spark.table(clean_name).select(*SILVER_COLUMNS)
-    dated_tables.create_dated_table(kpis.symbol_kpis(stored, now=t0), kpi_name, "window_start", join(root, "kpis"))
-    increment = _landed_increment(spark, source_dir, now)
-    changes = dated_tables.merge_clean_table(spark, clean_name, increment, now, join(root, "clean-merges"))
-    dated_tables.merge_kpi_table(spark, kpi_name, clean_name, changes, now, join(root, "kpi-merges"))
-    return spark.table(kpi_name).select(*KPI_COLUMNS)
+    where = updates.Deployment(namespace, root)
+    with current_namespace_kept(spark):
+        updates.create_tables(spark, raw_ticks(spark, source_dir), where, t0)
+    updates.update_tables(spark, _landed_increment(spark, source_dir, now), where, now)
+    return spark.table(where.table(KPI_TABLE)).select(*KPI_COLUMNS)
 
 
 def kpi_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
