@@ -1,12 +1,13 @@
 """Valid ticks with extreme numbers, and text that only resembles a tick."""
 
+import math
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import iso_instant
-from tidemark.operators import activity, kpis, parse, prepare
+from tidemark.functions.columns import exact_sum, iso_instant
+from tidemark.operators import activity, clean, kpis, models, parse, prepare, quality
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.sources import files
 
@@ -44,6 +45,34 @@ def test_volumes_beyond_a_bigint_do_not_stop_a_job(spark):
     assert row["total_volume"] is None and row["vwap"] == pytest.approx(6.0)
 
 
+def test_rollup_and_forecast_of_volumes_beyond_a_bigint(spark):
+    minutes = [ticks(spark, (5.0, 2**63 - 1)), ticks(spark, (7.0, 2**63 - 1)).withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 1 MINUTE"))]
+    windows = kpis.symbol_kpis(minutes[0].union(minutes[1]), "1 minute", AT)
+    hour = kpis.hourly_rollup(windows).first()
+    assert hour["total_volume"] is None and hour["vwap"] == pytest.approx(6.0) and hour["trade_count"] == 2
+    assert models.volume_forecast(windows).first()["forecast_volume"] == pytest.approx(2**63)
+
+
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    values = [(i % 97 * 1e6 + i / 7,) for i in range(5000)] + [(0.1,), (-3.7,), (0.0,)]
+    frame = spark.createDataFrame(values, "x double")
+    found = {frame.repartition(n).orderBy(F.rand(n)).agg(exact_sum("x")).first()[0] for n in (1, 3, 7)}
+    assert len(found) == 1 and found.pop() == pytest.approx(math.fsum(x for x, in values), rel=1e-15)
+
+
+def test_large_volumes_get_no_spike(spark):
+    trades = ticks(spark, *[(5.0, 2**61)] * 50, (5.0, 100)).withColumn("anomaly_hint", F.lit("normal"))
+    found = prepare.inject_volume_spikes(trades, 1.0).collect()
+    assert {r["volume"] for r in found if r["anomaly_hint"] == "normal"} == {2**61}
+    assert [800 <= r["volume"] <= 2500 for r in found if r["anomaly_hint"] == "volume_spike"] == [True]
+
+
+def test_sequence_numbers_at_both_ends_of_the_range(spark):
+    ends = ticks(spark, (1.0, 1), (1.0, 1), (1.0, 1)).withColumn("sequence_number", F.element_at(F.array(*map(F.lit, (-(2**63), 5, 2**63 - 1))), F.col("sequence_number").cast("int") + 1))
+    found = sorted(map(tuple, activity.sequence_gaps(ends).collect()))
+    assert found == [("A", -(2**63), 5, None), ("A", 5, 2**63 - 1, 2**63 - 7)]
+
+
 GOOD = '{"event_id":"1","symbol":"A","price":"2.5"}'
 # Deliberately malformed messages, made up for the test.
 BAD = [
@@ -57,6 +86,11 @@ def test_only_whole_json_objects_are_ticks(spark):
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     found = [r["symbol"] for r in parse.parse_ticks(raw.coalesce(1)).collect()]
     assert found == ["A", "A"] + [None] * len(BAD)
+    reasons = clean.typed_with_payload(raw.coalesce(1)).select(clean.rejection_reason().alias("r")).collect()
+    assert [r["r"] for r in reasons[2:]] == ["malformed"] * len(BAD)
+    landed = spark.createDataFrame([("f", i, AT, t) for i, t in enumerate([GOOD, *BAD])], "file_path string, line_number long, file_modified timestamp, line string")
+    stats = quality.file_ingest_stats(landed.coalesce(1)).first()
+    assert (stats["malformed_lines"], stats["blank_lines"], stats["rejected_lines"]) == (len(BAD) - 1, 1, len(BAD))
     lines = spark.createDataFrame([(t, AT) for t in [GOOD, *BAD] if t], "line string, file_modified timestamp").coalesce(1)
     assert [r["message_key"] for r in files.file_envelope(lines, AT).collect()] == ["A"] + [None] * (len(BAD) - 1)
 
@@ -69,6 +103,13 @@ def test_strict_parse_knows_three_quoted_words(spark):
     assert {r["bid"] for r in found} == {2.5}
 
 
+def test_strict_parse_refuses_bare_words(spark):
+    texts = ['{"event_id":"1","price":NaN}', '{"event_id":"1","volume":-Infinity}', '{"event_id":"1","symbol":"NaN Inc","price":2.5}']
+    rows = [(None, None, None, AT, None, t, AT, "files") for t in texts]
+    found = parse.parse_ticks_strict(spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1)).collect()
+    assert [(r["event_id"], r["price"]) for r in found] == [(None, None), (None, None), ("1", 2.5)]
+
+
 def test_time_offsets(spark):
     texts = ["2024-01-01T12:00:00+02", "2024-01-01T12:00:00+0200", "2024-01-01T12:00:00.000+02:00", "2024-01-01 10:00:00", "2024-01-01T10:00:00Z"]
     bad = ["2024-01-01T10:00:00Z\n", "2024-01-01T10:00:00+2", "2024-01-01"]

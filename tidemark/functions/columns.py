@@ -31,7 +31,6 @@ BLANK_PATTERN = r"^\s*$"
 
 # Sums of prices and notionals are added up as decimals of this type, so that
 # the result does not depend on partitioning or on the order rows arrive in.
-FIXED_POINT = T.DecimalType(27, 8)
 
 
 def col(c: str | Column) -> Column:
@@ -106,15 +105,18 @@ def utc_floor(ts: str | Column, seconds: int) -> Column:
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column; NULL if it has no value.
 
-    Values that a fixed-point decimal holds to twelve digits are added up as
-    such, independent of their order. The others, very large or very small,
-    are added up as doubles, so every value counts."""
+    A value is cut into its whole part and two parts of 26 binary digits after
+    the point. Their sums are sums of integers, so they don't depend on the
+    order of rows. The few values beyond a billion or below 2^-12, whose digits
+    lie elsewhere, are added up as doubles, so every value counts."""
     c = col(c)
-    fixed = c.try_cast(FIXED_POINT)
-    holds = F.coalesce(F.abs(c - fixed.cast("double")) <= F.abs(c) * F.lit(1e-12), F.lit(False))
-    inside = F.coalesce(F.sum(F.when(holds, fixed)).cast("double"), F.lit(0.0))
+    holds = ((F.abs(c) < F.lit(2.0**30)) & (F.abs(c) >= F.lit(2.0**-12))) | (c == F.lit(0.0))
+    whole = F.floor(c)
+    rest = (c - whole) * F.lit(2.0**26)
+    parts = (whole, F.floor(rest), F.floor((rest - F.floor(rest)) * F.lit(2.0**26)))
+    sums = [F.coalesce(F.sum(F.when(holds, part)).cast("double"), F.lit(0.0)) for part in parts]
     outside = F.coalesce(F.sum(F.when(~holds, c)), F.lit(0.0))
-    return F.when(F.count(c) > 0, inside + outside)
+    return F.when(F.count(c) > 0, sums[0] + (sums[1] + sums[2] * F.lit(2.0**-26)) * F.lit(2.0**-26) + outside)
 
 
 def total(c: str | Column) -> Column:
@@ -159,6 +161,11 @@ def json_object(text: str | Column, schema: T.StructType, quoted_infinities: boo
     return F.get(alone, F.lit(0))
 
 
+def is_json_object(text: str | Column) -> Column:
+    """Whether the text is one JSON object and nothing else; false for NULL."""
+    return json_object(text, T.StructType([])).isNotNull()
+
+
 def tick_order() -> list[Column]:
     """Total order of a symbol's ticks, as plain expressions: event time, then
     sequence number with NULL as -1, then event id."""

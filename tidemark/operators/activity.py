@@ -70,12 +70,12 @@ def sequence_gaps(silver: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
     )
     return prior.filter(
         F.col("previous_sequence_number").isNotNull()
-        & (F.col("sequence_number") - F.col("previous_sequence_number") > 1)
+        & (F.col("sequence_number") > F.try_add("previous_sequence_number", F.lit(1)))
     ).select(
         "symbol",
         F.col("previous_sequence_number").alias("after_sequence"),
         F.col("sequence_number").alias("next_sequence"),
-        (F.col("sequence_number") - F.col("previous_sequence_number") - 1).alias("missing"),
+        F.try_subtract(F.try_subtract("sequence_number", "previous_sequence_number"), F.lit(1)).alias("missing"),
     )
 
 

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import clock, epoch_seconds, is_finite
+from tidemark.functions.columns import clock, epoch_seconds, is_finite, is_json_object
 from tidemark.operators.parse import parse_ticks_with_payload, type_ticks
 from tidemark.schemas import RAW_COLUMNS, SILVER_COLUMNS, TYPED_COLUMNS
 
@@ -54,7 +54,7 @@ def rejection_reason() -> Column:
     """
     return (
         F.when(is_valid_tick(), F.lit(None).cast("string"))
-        .when(F.json_object_keys("raw_json").isNull(), "malformed")
+        .when(~is_json_object("raw_json"), "malformed")
         .when(F.col("event_id").isNull(), "missing_event_id")
         .when(F.col("symbol").isNull(), "missing_symbol")
         .when(F.col("event_time").isNull(), "bad_event_time")

@@ -144,14 +144,15 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
 
 def hourly_rollup(kpis: DataFrame) -> DataFrame:
     """Rolls one-minute KPI rows up to UTC hours without rereading ticks:
-    counts and volumes add, averages are re-weighted by their counts. The
-    re-weighted sums are added as decimals (8 places), so the result does not
-    depend on the order of the minute rows."""
+    counts and volumes add, averages are re-weighted by their counts. A volume
+    beyond a bigint is NULL, as in the minute rows."""
+    known = F.count("total_volume") == F.count(F.lit(1))
     return (
         kpis.groupBy(utc_floor("window_start", 3600).alias("hour_start"), "symbol")
         .agg(
             F.sum("trade_count").alias("trade_count"),
-            F.sum("total_volume").alias("total_volume"),
+            F.when(known, total("total_volume")).alias("total_volume"),
+            F.when(known, F.sum(F.col("total_volume").cast("double"))).alias("_weight"),
             exact_sum(F.col("avg_price") * F.col("trade_count")).alias("_price_sum"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
@@ -166,7 +167,7 @@ def hourly_rollup(kpis: DataFrame) -> DataFrame:
             within(F.col("_price_sum") / F.col("trade_count"), F.col("min_price"), F.col("max_price")).alias("avg_price"),
             "min_price",
             "max_price",
-            within(F.col("_notional") / F.col("total_volume"), F.col("min_price"), F.col("max_price")).alias("vwap"),
+            within(F.col("_notional") / F.col("_weight"), F.col("min_price"), F.col("max_price")).alias("vwap"),
             "max_event_delay_seconds",
         )
     )

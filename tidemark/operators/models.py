@@ -131,7 +131,7 @@ def volume_forecast(kpis: DataFrame, lookback_minutes: int = 120) -> DataFrame:
     recent = kpis.join(last, "symbol").filter(
         F.col("window_start") > F.col("_last") - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
     )
-    return recent.groupBy("symbol", "_last").agg(F.sum("total_volume").alias("_volume")).select(
+    return recent.groupBy("symbol", "_last").agg(F.sum(F.col("total_volume").cast("double")).alias("_volume")).select(
         "symbol",
         utc_floor(F.col("_last") + F.expr("INTERVAL 1 HOUR"), 3600).alias("forecast_hour_start"),
         (F.col("_volume") / F.lit(float(lookback_minutes)) * 60).alias("forecast_volume"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (
     finite_or_null,
     iso_instant,
+    is_json_object,
     json_object,
     micros_z_instant,
     text_to_bigint,
@@ -100,7 +101,9 @@ def parse_ticks_strict(raw: DataFrame) -> DataFrame:
 
     Numeric keys accept only JSON numbers that fit their type (plus the quoted
     words NaN, Infinity and -Infinity for doubles); a quoted number is NULL here, unlike
-    in ``parse_ticks``. ``ingestion_time`` is kept.
+    in ``parse_ticks``. ``ingestion_time`` is kept. The reader that knows these words
+    takes them without quotes too, which is no JSON, so messages with such a word
+    are checked again.
     """
     read = _flatten(raw, STRICT_TICK_SCHEMA, ["ingestion_time", "raw_json"])
 
@@ -110,7 +113,9 @@ def parse_ticks_strict(raw: DataFrame) -> DataFrame:
         spelled = F.get_json_object("raw_json", f"$.{name}").isin("Infinity", "-Infinity")
         return F.when(F.abs(name) == float("inf"), F.when(spelled, F.col(name))).otherwise(F.col(name))
 
-    return read.withColumns({name: as_spelled(name) for name in ("price", "bid", "ask")}).drop("raw_json")
+    spelled = read.withColumns({name: as_spelled(name) for name in ("price", "bid", "ask")})
+    broken = F.col("raw_json").rlike("NaN|INF|Inf") & ~is_json_object("raw_json")
+    return spelled.withColumns({name: F.when(~broken, F.col(name)) for name in STRICT_TICK_SCHEMA.fieldNames()}).drop("raw_json")
 
 
 def preview_parsed_columns(strict: DataFrame) -> DataFrame:

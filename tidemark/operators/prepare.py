@@ -113,12 +113,14 @@ def inject_price_jumps(ticks: DataFrame, p: float = 0.03, seed: int = DEFAULT_SE
 
 def inject_volume_spikes(ticks: DataFrame, p: float = 0.03, seed: int = DEFAULT_SEED) -> DataFrame:
     """Multiplies the volume of a share p of ticks by a whole factor from 8
-    to 25. Label ``volume_spike``."""
-    chosen = _chosen(seed, "volume_spike", p)
+    to 25. Label ``volume_spike``. A volume so large that the product exceeds a
+    bigint stays as it is, without the label."""
     factor = (F.lit(8) + F.floor(F.lit(18.0) * uniform(seed, "volume_spike_factor", "event_id"))).cast("bigint")
+    spiked = F.try_multiply(F.col("volume"), factor)
+    chosen = _chosen(seed, "volume_spike", p) & (spiked.isNotNull() | F.col("volume").isNull())
     return ticks.withColumns(
         {
-            "volume": F.when(chosen, F.col("volume") * factor).otherwise(F.col("volume")),
+            "volume": F.when(chosen, spiked).otherwise(F.col("volume")),
             "anomaly_hint": F.when(chosen, F.lit("volume_spike")).otherwise(F.col("anomaly_hint")),
         }
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import is_blank, is_finite, micros_z_instant, utc_date, utc_floor
+from tidemark.functions.columns import is_blank, is_finite, is_json_object, micros_z_instant, utc_date, utc_floor
 from tidemark.operators.clean import completeness_measures, dedup_ticks, is_valid_tick, typed_with_payload
 from tidemark.operators.parse import parse_once, type_ticks
 from tidemark.schemas import TEXT_TICK_SCHEMA, TICK_FIELDS
@@ -109,7 +109,7 @@ def file_ingest_stats(lines: DataFrame) -> DataFrame:
     typed = type_ticks(fields).withColumns(
         {"_blank": is_blank("line"), "_valid": is_valid_tick()}
     )
-    malformed = ~F.col("_blank") & ~F.col("_valid") & F.json_object_keys("line").isNull()
+    malformed = ~F.col("_blank") & ~F.col("_valid") & ~is_json_object("line")
     return typed.groupBy("file_path").agg(
         F.max("file_modified").alias("file_modified"),
         F.count(F.lit(1)).alias("lines"),
