@@ -30,7 +30,7 @@ def test_command_lands_files_once_and_refreshes(spark, scratch_dir, raw_format):
     spark.createDataFrame([(_message("a"),), (_message("b", 6000),), ("{bad",)], "line string").coalesce(1).write.text(landing)
     namespace = "spark_catalog.feed_" + scratch_dir.rsplit("-", 1)[-1].lower()
     argv = [
-        "files", "--landing", landing, "--root", f"{scratch_dir}/market", "--namespace", namespace, "--raw-format", raw_format,
+        "files", "--landing", landing, "--root", f"{scratch_dir}/market", "--namespace", namespace, "--raw-format", raw_format, "--table-format", raw_format,
         "--volume-threshold", "5000", "--delay-threshold", "1e12", "--now", "2024-01-01T11:00:00",
     ]
     expected = {"bronze_ticks_raw": 3, "silver_ticks_clean": 2, "gold_symbol_kpis": 1, "gold_anomalies": 1, "gold_market_health": 1}
@@ -38,6 +38,8 @@ def test_command_lands_files_once_and_refreshes(spark, scratch_dir, raw_format):
     assert {r.table_name: r.row_count for r in feed.run(spark, argv).collect()} == expected
     assert {r.table_name: r.row_count for r in feed.run(spark, argv).collect()} == expected
     assert spark.catalog.currentDatabase() == before
+    for name in expected:
+        assert all(f.endswith(f".{raw_format}") for f in spark.table(f"{namespace}.{name}").inputFiles()), name
 
 
 def test_broker_security_reaches_the_connector():

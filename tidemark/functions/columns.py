@@ -105,18 +105,21 @@ def utc_floor(ts: str | Column, seconds: int) -> Column:
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column; NULL if it has no value.
 
-    A value is cut into its whole part and two parts of 26 binary digits after
-    the point. Their sums are sums of integers, so they don't depend on the
-    order of rows. The few values beyond a billion or below 2^-12, whose digits
-    lie elsewhere, are added up as doubles, so every value counts."""
+    A value is cut into its whole part, eight decimal places, and what is left
+    beyond its own rounding error. Their sums are sums of integers, so they don't
+    depend on the order of rows, and decimal amounts add up exactly. The few values
+    of ten digits and more, or below a millionth, are added up as doubles, so
+    every value counts."""
     c = col(c)
-    holds = ((F.abs(c) < F.lit(2.0**30)) & (F.abs(c) >= F.lit(2.0**-12))) | (c == F.lit(0.0))
+    holds = ((F.abs(c) < F.lit(2.0**33)) & (F.abs(c) >= F.lit(2.0**-20))) | (c == F.lit(0.0))
     whole = F.floor(c)
-    rest = (c - whole) * F.lit(2.0**26)
-    parts = (whole, F.floor(rest), F.floor((rest - F.floor(rest)) * F.lit(2.0**26)))
-    sums = [F.coalesce(F.sum(F.when(holds, part)).cast("double"), F.lit(0.0)) for part in parts]
+    places = F.rint((c - whole) * F.lit(1e8))
+    left = (c - whole) - places / F.lit(1e8)
+    beyond = F.when(F.abs(left) > F.abs(c) * F.lit(1e-15), F.rint(left * F.lit(2.0**64)))
+    scales = ((whole, 1.0), (places, 1e8), (beyond, 2.0**64))
+    sums = [F.coalesce(F.sum(F.when(holds, part.cast("bigint"))).cast("double"), F.lit(0.0)) / F.lit(scale) for part, scale in scales]
     outside = F.coalesce(F.sum(F.when(~holds, c)), F.lit(0.0))
-    return F.when(F.count(c) > 0, sums[0] + (sums[1] + sums[2] * F.lit(2.0**-26)) * F.lit(2.0**-26) + outside)
+    return F.when(F.count(c) > 0, sums[0] + (sums[1] + sums[2]) + outside)
 
 
 def total(c: str | Column) -> Column:

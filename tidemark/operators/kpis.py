@@ -144,7 +144,8 @@ def daily_symbol_summary(silver: DataFrame) -> DataFrame:
 
 def hourly_rollup(kpis: DataFrame) -> DataFrame:
     """Rolls one-minute KPI rows up to UTC hours without rereading ticks:
-    counts and volumes add, averages are re-weighted by their counts. A volume
+    counts and volumes add, averages are re-weighted by their counts,
+    rounded to eight places to undo the division. A volume
     beyond a bigint is NULL, as in the minute rows."""
     known = F.count("total_volume") == F.count(F.lit(1))
     return (
@@ -153,10 +154,10 @@ def hourly_rollup(kpis: DataFrame) -> DataFrame:
             F.sum("trade_count").alias("trade_count"),
             F.when(known, total("total_volume")).alias("total_volume"),
             F.when(known, F.sum(F.col("total_volume").cast("double"))).alias("_weight"),
-            exact_sum(F.col("avg_price") * F.col("trade_count")).alias("_price_sum"),
+            exact_sum(F.round(F.col("avg_price") * F.col("trade_count"), 8)).alias("_price_sum"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
-            exact_sum(F.col("vwap") * F.col("total_volume")).alias("_notional"),
+            exact_sum(F.round(F.col("vwap") * F.col("total_volume"), 8)).alias("_notional"),
             F.max("max_event_delay_seconds").alias("max_event_delay_seconds"),
         )
         .select(
