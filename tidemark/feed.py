@@ -50,6 +50,7 @@ def arguments() -> argparse.ArgumentParser:
     parser.add_argument("--sasl-mechanism", default="PLAIN")
     parser.add_argument("--raw-format", default="parquet", help="format of the raw table, such as parquet, orc or delta")
     parser.add_argument("--table-format", default="parquet", help="format of the four derived tables")
+    parser.add_argument("--list-batches", action="store_true", help="keep a list of the raw table's batches in the catalog, for stores that can't move a folder in one step")
     parser.add_argument("--volume-threshold", type=float, default=usual.volume)
     parser.add_argument("--spread-threshold", type=float, default=usual.spread_ratio)
     parser.add_argument("--delay-threshold", type=float, default=usual.delay_seconds, help="seconds")
@@ -63,12 +64,14 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     args = parser.parse_args(argv)
     if args.source == "files" and not args.landing:
         parser.error("files need --landing")
+    if args.list_batches and args.raw_format == "delta":
+        parser.error("a delta table lists its own files; leave out --list-batches")
     records = None
     if args.source == "broker":
         security = {"security_protocol": args.security_protocol, "sasl_mechanism": args.sasl_mechanism}
         records = read_kafka(spark, args.servers, args.topic, args.user, args.password, **security)
     landing = args.landing if args.source == "files" else None
-    layout = Layout(args.root, args.namespace, args.raw_format, args.table_format)
+    layout = Layout(args.root, args.namespace, args.raw_format, args.table_format, args.list_batches)
     thresholds = Thresholds(args.volume_threshold, args.spread_threshold, args.delay_threshold)
     with current_namespace_kept(spark):
         ingest_and_refresh(spark, layout, landing, records, args.topic, args.now, thresholds)

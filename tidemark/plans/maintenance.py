@@ -47,7 +47,9 @@ def compact_raw_table(
 
     The number of output files is the table's size divided by the target;
     ``coalesce`` merges input partitions down to that count without a
-    shuffle."""
+    shuffle. Tables with partitions keep a location for each, so they are refused."""
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} has partitions; only tables stored in one folder can be compacted")
     spark.sql(f"REFRESH TABLE {name}")
     files = max(1, math.ceil(table_bytes(spark, name) / target_file_size))
     spark.table(name).coalesce(files).write.mode("errorifexists").parquet(new_location)

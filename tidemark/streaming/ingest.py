@@ -5,7 +5,8 @@ the file stream, the broker stream and one-off loads. Each micro-batch is
 written through ``foreachBatch`` into its own subfolder named after the stream
 and the batch id. If a batch is re-run after a failure, it finds its folder in
 place, so every batch lands exactly once; the checkpoint records which
-batches are done and which input (files, offsets) they covered.
+batches are done and which input (files, offsets) they covered. That needs a
+store that can move a folder in one step; ``batch_table`` serves the others.
 
 Runs use ``trigger(availableNow=True)``: process everything that has arrived,
 then stop. Rerunning with the same checkpoint lands only new input.
@@ -13,6 +14,7 @@ then stop. Rerunning with the same checkpoint lands only new input.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 
@@ -23,6 +25,7 @@ from tidemark.schemas import DEFAULT_TOPIC, RAW_SCHEMA, RAW_TABLE
 from tidemark.sources.files import file_envelope, read_landing_files
 from tidemark.sources.kafka import kafka_envelope, read_kafka, subscribed
 from tidemark.sources.tables import join, qualified, write_once
+from tidemark.streaming.batch_table import add_batch
 
 
 def read_raw_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -62,22 +65,33 @@ def raw_target(spark: SparkSession, path_or_table: str) -> str:
     return path_or_table
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made the checkpoint. A new
+    checkpoint numbers its batches from 0 again, under another id."""
+    return json.loads(spark.read.text(join(checkpoint, "metadata")).first()[0])["id"]
+
+
 def append_available(stream: DataFrame, path: str, checkpoint: str, label: str, format: str = "parquet") -> StreamingQuery:
     """Appends everything available on ``stream`` to the raw table folder
-    (or ``table:<name>``), then stops. Blocks until the run is complete and
-    re-raises its error.
+    (or ``table:<name>``, or ``batches:<name>`` for a table that lists its
+    batches), then stops. Blocks until the run is complete and re-raises its error.
 
     A Delta table is appended to in transactions that carry the batch's number,
     so that a batch run again is ignored. Other formats get a subfolder a batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = stream_id(batch.sparkSession, checkpoint)
+        name = f"{label}-{stream}-{batch_id:012d}"
+        if path.startswith("batches:"):
+            add_batch(batch, path.removeprefix("batches:"), name, format)
+            return
         target = raw_target(batch.sparkSession, path)
         rows = batch.select(*RAW_SCHEMA.fieldNames())
         if format == "delta":
-            once = {"txnAppId": checkpoint, "txnVersion": str(batch_id)}
+            once = {"txnAppId": stream, "txnVersion": str(batch_id)}
             rows.write.format(format).options(**once).mode("append").save(target)
         else:
-            write_once(rows, target, f"{label}-{batch_id:012d}", format)
+            write_once(rows, target, name, format)
 
     query = (
         stream.writeStream.queryName(f"ingest_{label}_{uuid.uuid4().hex[:8]}")
