@@ -5,6 +5,10 @@ construction, then minimisation) whose transitions are an array indexed by
 state and byte. It reads every text once, for all rules together, and says
 which rules can match. Only texts with such a mark are searched with the rules
 themselves, for the exact spans.
+
+Long texts are cut anywhere, and their parts are read side by side, each from the
+state that the bytes before it suggest. Then the states are followed from part to
+part; where a suggestion was wrong, the rest is read again from the right one.
 """
 
 from __future__ import annotations
@@ -20,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.stages import column, id_type, small_batches
+from tidemark.llm.stages import column, id_type, map_texts, sized_batches
 
 
 class Rule(NamedTuple):
     """``pattern`` finds matches, left to right; those whose group ``group``
-    has fewer than ``least`` characters are dropped."""
+    has fewer than ``least`` characters, or that leave an optional group out, are
+    dropped. An optional group keeps a rule from reading a long run of characters
+    again from each place in it where a match could start."""
 
     kind: str
     pattern: str
@@ -42,7 +48,7 @@ MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]+(\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)?", 0, 30),
 )
 
 
@@ -52,7 +58,6 @@ class Automaton(NamedTuple):
 
     step: np.ndarray
     marks: np.ndarray
-    resets: np.ndarray  # bytes after which any state without marks is the start
 
 
 class _Fragments:
@@ -169,50 +174,66 @@ def _minimal(step: np.ndarray, marks: np.ndarray, group_of: np.ndarray) -> Autom
     rank = np.empty(len(order), int)
     rank[classes[order]] = np.arange(len(order))
     table = rank[classes[step[order]]][:, group_of]
-    return Automaton(table.astype(np.int32).ravel(), marks[order], np.flatnonzero((table == 0).all(axis=0)))
+    return Automaton(table.astype(np.int32).ravel(), marks[order])
 
 
-def marked(automaton: Automaton, texts: list[bytes], lane_bytes: int = 4096) -> np.ndarray:
+def marked(automaton: Automaton, texts: list[bytes], part_bytes: int = 4096, before: int = 32) -> np.ndarray:
     """The bits of the rules that can match in each text.
 
-    All texts are read side by side, one byte of each at a time. Long texts are
-    cut into lanes after bytes that put the automaton back to its start.
-    """
+    All texts are read side by side, one byte of each at a time; those longer than
+    ``part_bytes`` in parts. What the state at a cut owes to the last ``before``
+    bytes is always guessed right. The rest, such as being inside a long match,
+    takes few different values, and each is tried for all later parts at once."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    parts = np.maximum(1, -(-sizes // part_bytes))
+    owner, first = np.repeat(np.arange(len(texts)), parts), np.cumsum(parts) - parts
+    offset = (np.arange(len(owner)) - first[owner]) * part_bytes
+    begin, length = (np.cumsum(sizes) - sizes)[owner] + offset, np.minimum(part_bytes, sizes[owner] - offset)
+    before = min(before, part_bytes)
+    after: dict[tuple[int, int], tuple[int, int]] = {}  # part and state at its start: state at its end, marks
+
+    def read_parts(some: np.ndarray, at_first: int) -> None:
+        """Reads parts; the first of them, and those that begin a text, from ``at_first``."""
+        state = np.full(len(some), at_first)
+        cut = (offset[some] > 0) & (some != some[0])
+        state[cut] = _read(automaton, data, begin[some[cut]] - before, np.full(cut.sum(), before), state[cut])[0]
+        new = np.array([key not in after for key in zip(some.tolist(), state.tolist())], bool)
+        some, state = some[new], state[new]
+        ends, marks = _read(automaton, data, begin[some], length[some], state)
+        after.update(zip(zip(some.tolist(), state.tolist()), zip(ends.tolist(), marks.tolist())))
+
     found = np.zeros(len(texts), np.int64)
-    data = np.frombuffer(b"".join(texts) + b"\n", np.uint8)
-    is_reset = np.zeros(256, bool)
-    is_reset[automaton.resets] = True
-    starts, owners, at = [], [], 0
-    for i, text in enumerate(texts):
-        starts.append(at)
-        owners.append(i)
-        if len(text) > lane_bytes:
-            cuts = at + 1 + np.flatnonzero(is_reset[data[at : at + len(text) - 1]])
-            lanes = (cuts - at) // lane_bytes
-            cuts = cuts[np.flatnonzero(np.diff(lanes, prepend=0))]
-            starts.extend(cuts.tolist())
-            owners.extend([i] * len(cuts))
-        at += len(text)
-    begin = np.array(starts)
-    length = np.diff(np.append(begin, at))
+    if texts:
+        read_parts(np.arange(len(owner)), 0)
+    for text, (start, count) in enumerate(zip(first.tolist(), parts.tolist())):
+        state = 0
+        for part in range(start, start + count):
+            if (part, state) not in after:
+                read_parts(np.arange(part, start + count), state)
+            state, marks = after[part, state]
+            found[text] |= marks
+    return found
+
+
+def _read(automaton: Automaton, data: np.ndarray, begin: np.ndarray, length: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reads stretches of ``data`` side by side, each from its own state. Returns
+    their last states and the bits of all marks on the way."""
     order = np.argsort(-length, kind="stable")
-    begin, length, owner = begin[order], length[order], np.array(owners)[order]
-    state = np.zeros(len(begin), np.int32)
+    begin, length, state = begin[order], length[order], state[order]
     seen = np.zeros(len(begin), np.int64)
     running = np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")
-    has_marks = bool(automaton.marks.any())
     for t, n in enumerate(running):
         now = automaton.step[state[:n] * 256 + data[begin[:n] + t]]
         state[:n] = now
-        if has_marks:
-            seen[:n] |= automaton.marks[now]
-    np.bitwise_or.at(found, owner, seen)
-    return found
+        seen[:n] |= automaton.marks[now]
+    back = np.argsort(order)
+    return state[back], seen[back]
 
 
 def spans_of(rule: Rule, text: str) -> list[tuple[int, int]]:
     matches = re.finditer(rule.pattern, text, re.ASCII)
-    return [m.span() for m in matches if m.end(rule.group) - m.start(rule.group) >= rule.least]
+    return [m.span() for m in matches if m.end(rule.group) - m.start(rule.group) >= rule.least and None not in m.groups()]
 
 
 def scan_secrets(
@@ -229,7 +250,7 @@ def scan_secrets(
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4096):
+        for batch in sized_batches(batches, size=8 << 20):
             texts = column(batch, "text")
             bits = marked(automaton, [(t or "").encode() for t in texts])
             found: list[list] = [[] for _ in texts]
@@ -243,6 +264,5 @@ def scan_secrets(
                 found[i] = [{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in sorted(hits)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        scan, f"doc_id {id_type(docs, doc_id)}, spans array<struct<kind:string,start:long,end:long>>"
-    )
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return map_texts(texts, scan, f"doc_id {id_type(docs, doc_id)}, spans array<struct<kind:string,start:long,end:long>>")
