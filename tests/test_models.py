@@ -4,6 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tidemark import jobs
+from tidemark.functions.ordered import with_neighbours
 from tidemark.operators.models import DEFAULT_SPLIT, price_jump_model
 
 
@@ -18,6 +19,19 @@ def test_price_jump_model_held_out_auc(spark, data_dir):
     assert auc >= 0.90
 
 
+def test_models_clean_the_raw_table_once(spark, data_dir):
+    """Results come from stored features, so reading them parses no message again."""
+    for job in (jobs.price_jump_model,):
+        assert not [f for f in job(spark, str(data_dir / "sf0.001")).inputFiles() if "bronze_ticks" in f]
+
+
+def test_neighbours_cross_buckets(spark):
+    rows = [("a", 1, 10.0), ("a", 2, None), ("a", 11, 12.0), ("a", 35, 13.0), ("b", 5, 20.0)]
+    ticks = spark.createDataFrame(rows, "symbol string, t int, price double")
+    found = with_neighbours(ticks, ["symbol"], F.floor(F.col("t") / 10), [F.col("t")], "price").orderBy("symbol", "t")
+    assert [tuple(r)[3:] for r in found.collect()] == [(None, None), (10.0, 12.0), (None, 13.0), (12.0, None), (None, None)]
+
+
 def test_clusters_cover_every_symbol_once(spark, data_dir):
     out = jobs.symbol_clusters(spark, str(data_dir / "sf0.001"))
     silver_symbols = jobs._silver(spark, str(data_dir / "sf0.001")).select("symbol").distinct()

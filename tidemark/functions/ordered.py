@@ -64,6 +64,29 @@ def with_previous(
     ).select(*df.columns, *[f"{prefix}{v}" for v in values])
 
 
+def with_neighbours(df: DataFrame, keys: list[str], bucket: Column, order: list[Column], value: str) -> DataFrame:
+    """Adds ``previous_<value>`` and ``next_<value>``: the value of the row before
+    and of the row after, of the same key in ``order``; NULL at the key's ends.
+    Rows are sorted once for both. ``bucket`` is as in ``with_previous``."""
+    order_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    framed = df.withColumn(BUCKET, bucket)
+    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    sides = {"previous": F.lag, "next": F.lead}
+    beside = framed.withColumns({f"_{side}": step(F.struct(value)).over(inner) for side, step in sides.items()})
+    ends = framed.groupBy(*keys, BUCKET).agg(
+        F.max_by(value, order_key).alias("_last"), F.min_by(value, order_key).alias("_first")
+    )
+    across = Window.partitionBy(*keys).orderBy(BUCKET)
+    carried = ends.select(
+        *keys, BUCKET, F.lag("_last").over(across).alias("_carry_previous"), F.lead("_first").over(across).alias("_carry_next")
+    )
+    found = {
+        f"{side}_{value}": F.when(F.col(f"_{side}").isNull(), F.col(f"_carry_{side}")).otherwise(F.col(f"_{side}")[value])
+        for side in sides
+    }
+    return beside.join(carried, on=[*keys, BUCKET], how="left").withColumns(found).select(*df.columns, *found)
+
+
 def with_running_max(
     df: DataFrame,
     keys: list[str],

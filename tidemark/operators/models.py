@@ -21,23 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import tick_order, utc_floor
-from tidemark.functions.ordered import ORDER_BUCKET_SECONDS, with_previous
+from tidemark.functions.ordered import ORDER_BUCKET_SECONDS, with_neighbours
+from tidemark.sources.tables import stored
 
 DEFAULT_SPLIT = datetime(2026, 3, 5, tzinfo=timezone.utc)
+JUMP_COLUMNS = ["event_id", "symbol", "event_time", "sequence_number", "price", "anomaly_hint"]
 FEATURES = ["move_from_previous", "move_to_next", "smaller_move"]
 
 
 def jump_features(silver: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Per tick: relative moves from the previous and to the next tick of the
     same symbol (0 where there is no neighbour) and the smaller of the two."""
-    ticks = silver.select("event_id", "symbol", "event_time", "sequence_number", "price", "anomaly_hint")
-    prior = with_previous(
-        ticks, ["symbol"], utc_floor("event_time", bucket_seconds), tick_order(), ["price", "event_id"]
-    )
-    following = prior.select(
-        F.col("previous_event_id").alias("event_id"), F.col("price").alias("next_price")
-    ).filter(F.col("event_id").isNotNull())
-    joined = prior.join(following, "event_id", "left")
+    ticks = silver.select(*JUMP_COLUMNS)
+    joined = with_neighbours(ticks, ["symbol"], utc_floor("event_time", bucket_seconds), tick_order(), "price")
 
     def move(a: str, b: str):
         return F.coalesce(F.log1p(F.abs(F.col(a) / F.col(b) - 1) * 100), F.lit(0.0))
@@ -53,12 +49,10 @@ def jump_features(silver: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS)
 def price_jump_model(silver: DataFrame, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Scores every clean tick in [0, 1]; trains on ticks before ``split``
     with the label anomaly_hint = 'price_jump'."""
-    features = jump_features(silver)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        features.withColumn("label", (F.col("anomaly_hint") == F.lit("price_jump")).cast("double")).fillna(
-            0.0, ["label"]
-        )
-    )
+    ticks = stored(silver.select(*JUMP_COLUMNS), "jump-ticks")
+    label = F.coalesce((F.col("anomaly_hint") == F.lit("price_jump")).cast("double"), F.lit(0.0)).alias("label")
+    features = stored(jump_features(ticks).select("event_id", "symbol", "event_time", label, *FEATURES), "jump-features")
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     train = assembled.filter(F.col("event_time") < F.lit(split))
     model = LogisticRegression(maxIter=50, regParam=1e-4).fit(train)
     return features.select("event_id", "symbol", "event_time", logistic_score(model, FEATURES).alias("score"))
