@@ -21,7 +21,7 @@ def test_price_jump_model_held_out_auc(spark, data_dir):
 
 def test_models_clean_the_raw_table_once(spark, data_dir):
     """Results come from stored features, so reading them parses no message again."""
-    for job in (jobs.price_jump_model,):
+    for job in (jobs.price_jump_model, jobs.symbol_clusters):
         assert not [f for f in job(spark, str(data_dir / "sf0.001")).inputFiles() if "bronze_ticks" in f]
 
 

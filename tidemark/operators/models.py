@@ -97,6 +97,7 @@ def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler
 
+    profiles = stored(profiles, "symbol-profiles")
     logged = profiles.select(
         "symbol",
         *[F.log1p(F.col(c)).alias(f"log_{c}") for c in ["daily_volume", "daily_notional"]],
