@@ -28,6 +28,15 @@ def test_export_round_trip(spark, scratch_dir):
     assert sample["event_time"].endswith("Z") and len(sample["event_time"].split(".")[1]) == 7
 
 
+def test_export_writes_nothing_but_its_line_files(spark, scratch_dir):
+    ticks = clean.clean_ticks(edge_raw(spark), NOW).select(*TICK_FIELDS)
+    files.export_jsonl(ticks, f"{scratch_dir}/plain", rows_per_file=1)
+    names = os.listdir(f"{scratch_dir}/plain")
+    assert len(names) == ticks.count() and all(n.startswith("part-") for n in names)
+    with pytest.raises(FileExistsError):
+        files.export_jsonl(ticks, f"{scratch_dir}/plain")
+
+
 def test_export_rejects_zero_rows_per_file(spark, scratch_dir):
     with pytest.raises(ValueError):
         files.export_jsonl(spark.range(1), f"{scratch_dir}/x", rows_per_file=0)
