@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.anomalies import alerts
-from tidemark.operators.clean import enrich, keep_rank, typed_with_payload, valid_ticks
+from tidemark.operators.clean import enrich, ranked_copy, typed_with_payload, valid_ticks
 from tidemark.operators.kpis import symbol_kpis
 from tidemark.schemas import (
     ANOMALY_COLUMNS,
@@ -34,7 +34,6 @@ from tidemark.schemas import (
     KPI_WIDTH,
     SILVER_COLUMNS,
     SPREAD_RATIO_THRESHOLD,
-    TYPED_COLUMNS,
     VOLUME_SPIKE_THRESHOLD,
 )
 from tidemark.sources.tables import write_once
@@ -44,24 +43,21 @@ def first_copies(raw_stream: DataFrame) -> DataFrame:
     """Streaming state per event id: the copy to keep and when the id was
     last touched.
 
-    Each valid copy is ranked by (arrival, the clean table's copy order),
-    where arrival is the micro-batch time (``current_timestamp()`` is fixed
-    for a micro-batch and increases from one to the next), so ``min_by``
-    keeps the first micro-batch's best copy for good. The aggregate runs in
-    the JVM, and its state is partitioned by event id."""
+    Copies are ordered by arrival, then as in the clean table, where arrival is
+    the micro-batch time (``current_timestamp()`` is fixed for a micro-batch and
+    increases from one to the next), so ``min`` keeps the first micro-batch's
+    best copy for good. The aggregate runs in the JVM, and its state, which holds
+    each column once, is partitioned by event id."""
     typed = valid_ticks(typed_with_payload(raw_stream)).withColumn("_arrival", F.current_timestamp())
-    rank = F.struct(F.col("_arrival"), keep_rank().alias("copy_rank"))
-    payload = F.struct(*[F.col(c) for c in TYPED_COLUMNS], F.col("_arrival"))
-    return typed.groupBy("event_id").agg(
-        F.min_by(payload, rank).alias("kept"), F.max("_arrival").alias("_touched")
-    )
+    copy = ranked_copy(typed.columns, first=["_arrival"])
+    return typed.groupBy("event_id").agg(F.min(copy).alias("kept"), F.max("_arrival").alias("_touched"))
 
 
 def new_clean_rows(updated: DataFrame) -> DataFrame:
     """From one micro-batch of updated state rows, the ids first seen in that
     micro-batch, as clean-table rows stamped with the micro-batch time. An
     id touched again later keeps its earlier copy and is not repeated."""
-    fresh = updated.filter(F.col("kept._arrival") == F.col("_touched")).select("kept.*")
+    fresh = updated.filter(F.col("kept._arrival") == F.col("_touched")).select("event_id", "kept.*")
     return enrich(fresh, F.col("_arrival")).select(*SILVER_COLUMNS)
 
 
