@@ -137,7 +137,7 @@ def near_duplicates(
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(sized_batches(batches)):
+        for batch in small_batches(sized_batches(batches, size=1 << 20)):  # arrivals take many times the texts' memory
             found = [shingles(t, shingle) for t in column(batch, "text")]
             signatures = prob_minhash([s for s, _ in found], [np.ones(len(s)) for s, _ in found], bands * rows)
             codes = list(band_hashes(signatures, bands).view(np.int64))
