@@ -55,6 +55,20 @@ def test_items_that_many_documents_hold_are_found_among_rare_words(spark):
     assert sorted(r["doc_id"] for r in rows) == list(range(0, 600, 3))
 
 
+def test_passages_that_no_item_can_match_are_not_compared_with_items(spark, monkeypatch):
+    # The item of one word makes a single word enough to be compared.
+    items = [[b"alone"], *([f"i{n}w{k}".encode() for k in range(30)] for n in range(5))]
+    docs = spark.createDataFrame([("other",)] * 1000, "text string")
+    pieces = [piece for n, words in enumerate(items) for piece in decontamination.pieces_of(n, words)]
+    space = decontamination.fit_space(docs, pieces, 256, 0.005, 0.25, 0.25)
+    compared, sums = [], decontamination._sums
+    monkeypatch.setattr(decontamination, "_sums", lambda *args: compared.append(len(args[-1])) or sums(*args))
+    texts = [[b"other", words[3], b"other"] for words in items[1:]]
+    assert decontamination.leaks_in(texts, space, 0.5, 0.7) == [[]] * 5 and not compared
+    found = decontamination.leaks_in([*texts, [b"other", b"alone"], items[2]], space, 0.5, 0.7)
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[]] * 5 + [[0], [2]] and compared == [31]
+
+
 def test_empty_inputs(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, "some benchmark question and its answer")], "item_id long, text string")
     assert decontamination.with_leaks(odd_docs, benchmark.limit(0)).filter("size(leaks) = 0").count() == 7

@@ -13,7 +13,7 @@ have to be there as well unless nearly all of the item is.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +48,7 @@ class Space(NamedTuple):
     basis: np.ndarray  # words x latent dimensions
     latent_items: np.ndarray  # of length 1
     lengths: np.ndarray  # of the items before that
+    most: np.ndarray  # what each word can add at most: to the product with an item, to an item's cover
     least_terms: int
     least_cosine: float
     least_cover: float
@@ -71,34 +72,36 @@ class Passages(NamedTuple):
 
 
 def passages_of(texts: list[list[bytes]], columns: dict[bytes, int], idf: np.ndarray) -> Passages:
-    get = columns.get
-    cells, owner, start, first = [], [], [], 0
-    for number, words in enumerate(texts):
-        hits = [(i, c) for i, w in enumerate(words) if (c := get(w)) is not None]
-        if not hits:
-            continue
-        at, col = np.array(hits).T
-        last = max(0, (len(words) - 1) // STRIDE - 1)
-        row = np.minimum(at // STRIDE, last)
-        before = np.maximum(at // STRIDE - 1, 0)
-        both = before < row
-        cells.append(np.stack([np.concatenate([row, before[both]]) + first, np.concatenate([col, col[both]])]))
-        owner.append(np.full(last + 1, number))
-        start.append(np.arange(last + 1) * STRIDE)
-        first += last + 1
-    if not cells:
-        none = np.empty(0, int)
-        return Passages(none, none, np.empty(0, np.float32), none, none)
-    row, col = np.concatenate(cells, axis=1)
-    codes, counts = np.unique(row * len(idf) + col, return_counts=True)
+    sizes = np.fromiter(map(len, texts), int, len(texts))
+    found = np.fromiter(map(columns.get, chain.from_iterable(texts), repeat(-1)), int, sizes.sum())
+    at = np.flatnonzero(found >= 0)
+    col, ends = found[at], np.cumsum(sizes)
+    text = np.searchsorted(ends, at, side="right")
+    stride = (at - (ends - sizes)[text]) // STRIDE
+    last = np.maximum(0, (sizes - 1) // STRIDE - 1)
+    first = np.cumsum(last + 1) - (last + 1)
+    row, before = np.minimum(stride, last[text]), np.maximum(stride - 1, 0)
+    both = before < row
+    row = np.concatenate([row + first[text], (before + first[text])[both]])
+    codes, counts = np.unique(row * len(idf) + np.concatenate([col, col[both]]), return_counts=True)
     row, col = codes // len(idf), codes % len(idf)
-    return Passages(row, col, (1 + np.log(counts)).astype(np.float32) * idf[col], np.concatenate(owner), np.concatenate(start))
+    owner = np.repeat(np.arange(len(texts)), last + 1)
+    start = (np.arange(len(owner)) - first[owner]) * STRIDE
+    return Passages(row, col, (1 + np.log(counts)).astype(np.float32) * idf[col], owner, start)
 
 
-def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of rows with the same key, for sorted keys."""
+def _sums(table: np.ndarray, picked: np.ndarray, weights: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and for each the weighted sum of the table's rows that
+    its entries pick. Keys are sorted.
+
+    A product for each key is many times faster than ``np.add.reduceat`` over
+    wide rows, and never holds a wide row for every entry."""
     found, first = np.unique(keys, return_index=True)
-    return found, np.add.reduceat(values, first, axis=0) if len(keys) else values
+    sums = np.empty((len(found), table.shape[1]), table.dtype)
+    begins = first.tolist()
+    for i, (begin, end) in enumerate(zip(begins, [*begins[1:], len(keys)])):
+        np.dot(weights[begin:end], table[picked[begin:end]], out=sums[i])
+    return found, sums
 
 
 def add_to_sketch(sketch: np.ndarray, p: Passages, test: np.ndarray, scale: float = 1.0) -> None:
@@ -106,10 +109,9 @@ def add_to_sketch(sketch: np.ndarray, p: Passages, test: np.ndarray, scale: floa
     cuts = np.unique(np.searchsorted(p.rows, p.rows[::50_000])).tolist()  # between passages
     for begin, end in zip(cuts, [*cuts[1:], len(p.rows)]):
         rows, cols, weights = p.rows[begin:end], p.columns[begin:end], p.weights[begin:end]
-        found, seen = _sums(test[cols] * weights[:, None], rows)
-        back = seen[np.searchsorted(found, rows)] * (weights * np.float32(scale))[:, None]
+        found, seen = _sums(test, cols, weights, rows)
         order = np.argsort(cols, kind="stable")
-        words, total = _sums(back[order], cols[order])
+        words, total = _sums(seen, np.searchsorted(found, rows)[order], (weights * np.float32(scale))[order], cols[order])
         sketch[words] += total
 
 
@@ -190,15 +192,17 @@ def fit_space(docs: DataFrame, items: list[Item], latent: int, most_common: floa
     add_to_sketch(sketch, as_passages, test, scale=max(1.0, float(n_docs)))
     basis = latent_basis(sketch, test)
     latent_items = np.zeros((len(items), basis.shape[1]), np.float32)
-    found, sums = _sums(basis[cols] * idf[cols][:, None], rows)
+    found, sums = _sums(basis, cols, idf[cols], rows)
     latent_items[found] = sums
     lengths = np.maximum(np.linalg.norm(latent_items, axis=1), 1e-9)
     latent_items /= lengths[:, None]
+    along = basis @ latent_items.T
+    most = np.stack([along.max(axis=1), (along / lengths).max(axis=1)], axis=1)
     least_terms = PASSAGE
     for number in found:
         weight = np.sort(idf[cols[rows == number]].astype(float) ** 2)[::-1]
         least_terms = min(least_terms, 1 + int(np.searchsorted(np.cumsum(weight), min(least_cosine**2, least_cover) * weight.sum())))
-    return Space(items, columns, idf, rarity, basis, latent_items, lengths, least_terms, least_cosine, least_cover)
+    return Space(items, columns, idf, rarity, basis, latent_items, lengths, most, least_terms, least_cosine, least_cover)
 
 
 def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_share: float) -> list[list[dict]]:
@@ -206,12 +210,18 @@ def leaks_in(texts: list[list[bytes]], space: Space, least_share: float, sure_sh
     found: list[dict] = [{} for _ in texts]
     p = passages_of(texts, space.columns, space.idf)
     rows, first, terms = np.unique(p.rows, return_index=True, return_counts=True)
+    if not len(rows):
+        return [[] for _ in texts]
     # Fewer rare words can't reach any item's least cosine or, counted once, cover.
-    enough = np.repeat(terms >= space.least_terms, terms)
+    # Nor can words that fall short even if each had the item that suits it best.
+    squares = np.add.reduceat(p.weights**2, first)
+    most = np.add.reduceat(space.most[p.columns] * p.weights[:, None], first) * (1 + 1e-4) + 1e-4
+    near = (most[:, 0] >= space.least_cosine * np.sqrt(squares)) | (most[:, 1] >= space.least_cover)
+    chosen = (terms >= space.least_terms) & near
+    enough, squares = np.repeat(chosen, terms), squares[chosen]
     rows, cols, weights = p.rows[enough], p.columns[enough], p.weights[enough]
     if len(rows):
-        at, latent = _sums(space.basis[cols] * weights[:, None], rows)
-        _, squares = _sums(weights**2, rows)
+        at, latent = _sums(space.basis, cols, weights, rows)
         along = latent @ space.latent_items.T
         cosine = along / np.sqrt(squares)[:, None]
         for i, number in zip(*np.nonzero((cosine >= space.least_cosine) | (along >= space.least_cover * space.lengths))):
